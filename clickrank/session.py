@@ -14,6 +14,7 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -79,3 +80,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one Parquet table of an example folder."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def output_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the shared checkpoint folder for tables a job writes."""
+    return scratch_path(spark, name)
