@@ -23,6 +23,8 @@ class T:
     """A value with an optional gradient and the rule to push gradients to its inputs."""
 
     __slots__ = ("v", "g", "parents", "back", "need")
+    # Make NumPy arrays defer to these operators when they are on the left.
+    __array_ufunc__ = None
 
     def __init__(self, v, parents=(), back=None, need=None):
         self.v = np.asarray(v, dtype=np.float64)
@@ -54,6 +56,9 @@ class T:
     def __truediv__(self, o):
         return mul(self, reciprocal(wrap(o)))
 
+    def __rtruediv__(self, o):
+        return mul(wrap(o), reciprocal(self))
+
     def __neg__(self):
         return neg(self)
 

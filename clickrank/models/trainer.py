@@ -90,6 +90,7 @@ class ModelSpec:
     lr: float = 0.001
     l2_embedding: float = 1e-5
     loss_on: str = "logit"  # or "probability"
+    loss_reduction: str = "mean"  # or "sum" over the batch
     task_loss_weights: list | None = None
 
     def to_dict(self) -> dict:
@@ -227,7 +228,7 @@ def _loss(spec: ModelSpec, out, y: np.ndarray, weights: np.ndarray | None):
         else:
             e = out[:, k : k + 1] - yk
             term = A.tsum(e * e * valid) * (1.0 / n)
-        term = term * lw
+        term = term * (lw * (n if spec.loss_reduction == "sum" else 1.0))
         total = term if total is None else total + term
     return total
 
@@ -428,12 +429,11 @@ def _apply(spec, lr_by_part, part, w, m, v, g, step):
     if opt == "adam":
         _adam(w, m, v, g, lr, step)
     elif opt == "adagrad":
-        if step == 1 and not m.any():
-            m += 0.1
+        # Accumulators start at 0.1 and only grow, so 0 marks one never used.
+        m[m == 0] = 0.1
         _adagrad(w, m, g, lr)
     elif opt == "ftrl":
-        if not m.any() and step == 1:
-            m += 0.1
+        m[m == 0] = 0.1
         _ftrl(w, m, v, g, lr)
     elif opt == "sgd":
         w -= lr * g
@@ -453,7 +453,7 @@ def _needed_rows(spec: ModelSpec, ex: DataFrame) -> DataFrame:
         parts.append(ex.select(F.col("_shard").alias("_pshard"), F.explode(F.array(*sparse)).alias("_r")).select("_pshard", "_r.table", "_r.id"))
     for vw in spec.views:
         if vw.kind != "sparse":
-            parts.append(ex.select(F.col("_shard").alias("_pshard"), F.lit(vw.table).alias("table"), F.explode(F.col(vw.column)).cast("bigint").alias("id")))
+            parts.append(ex.select(F.col("_shard").alias("_pshard"), F.lit(vw.table).alias("table"), F.explode(F.col(vw.column).cast("array<bigint>")).alias("id")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

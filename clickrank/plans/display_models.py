@@ -159,3 +159,44 @@ def fgcnn_ctr(spark: SparkSession, folder: str) -> DataFrame:
     views = display_views() + [View(f"g:{f}", f, "gen:" + f, DIM) for f in SPARSE]
     hp = {"conv_widths": (7, 7, 7, 7), "conv_filters": (14, 16, 18, 20), "new_maps": (3, 3, 3, 3), "pooling": (2, 2, 2, 2)}
     return fit_and_score(spark, folder, _spec("fgcnn", hp, dense=False, views=views))
+
+
+def _epoch_metrics(scored: DataFrame, label_col: str = "label") -> tuple[float, float]:
+    from clickrank.operators import metrics
+
+    loss = metrics.log_loss(scored, label_col, prediction="prediction").collect()[0]["log_loss"]
+    auc = metrics.roc_auc(scored, label_col, "prediction").collect()[0]["auc"]
+    return float(loss), float(auc if auc is not None else 0.5)
+
+
+def fit_history(spark: SparkSession, folder: str, max_epochs: int = EPOCHS) -> DataFrame:
+    """DeepFM trained epoch by epoch with train and validation loss and AUC; stops when validation loss stalls.
+
+    The history is written as a table and returned.
+    """
+    import os
+
+    from clickrank.session import cut_lineage, output_folder
+
+    train_df, test_df = display_split(spark, folder)
+    train_df, test_df = cut_lineage(train_df), cut_lineage(test_df)
+    spec = _spec("deepfm")
+    history: list[tuple] = []
+    best = [float("inf")]
+
+    def on_epoch(state):
+        keys = ["impression_id", "label"]
+        tr = trainer.score(spec, state, train_df, ["impression_id"], keys, ["prediction"])
+        va = trainer.score(spec, state, test_df, ["impression_id"], keys, ["prediction"])
+        tl, ta = _epoch_metrics(tr)
+        vl, vauc = _epoch_metrics(va)
+        history.append((state.epoch, tl, ta, vl, vauc))
+        improved = vl < best[0]
+        best[0] = min(best[0], vl)
+        return improved
+
+    trainer.train(spec, train_df, ["impression_id"], max_epochs, on_epoch=on_epoch)
+    out = spark.createDataFrame(history, "epoch int, train_loss double, train_auc double, val_loss double, val_auc double")
+    path = os.path.join(output_folder(spark, "fit-history"), "history")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
