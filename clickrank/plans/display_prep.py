@@ -128,7 +128,7 @@ def training_loss_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_vocabulary_sizes_job(spark: SparkSession, folder: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_vocabulary_sizes_job(spark: SparkSession, folder: str, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """One-pass distinct estimates per field (exact for small fields) and hash sizes of 5x.
 
     Pass one is a single aggregate of HyperLogLog sketches. Fields whose
