@@ -52,8 +52,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A unique path under the shared checkpoint folder for job-written tables."""
+    """A unique path under the shared checkpoint folder for job-written tables.
+
+    A `file:` URI becomes a plain path, so Python-side writers (model specs,
+    record shards, stream versions) and Spark name the same folder.
+    """
     base = ensure_checkpoint_dir(spark)
+    if base.startswith("file:"):
+        base = "/" + base[len("file:"):].lstrip("/")
     return os.path.join(base, f"{name}-{os.getpid()}-{next(_counter)}")
 
 
