@@ -41,7 +41,7 @@ _RANDOM = np.random.default_rng(5)
 _BYTE_VALUES = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _WORD_FACTORS = _RANDOM.integers(0, 1 << 63, WORDS, np.uint64) * np.uint64(2) + np.uint64(1)
 
-_BLOCKS = "kind string, place long, block long, first long, items binary, counts binary, docs binary, ids array<long>"
+_ROWS = "block long, first long, at binary, items binary, counts binary, docs binary, ids array<long>"
 _SETS = "doc_id long, n_shingles long, shingles array<long>"
 
 
@@ -94,8 +94,8 @@ def text_shingles(texts: list[bytes]) -> np.ndarray:
 
 
 def shingle_blocks(docs: DataFrame, places: int) -> DataFrame:
-    """Blocks of documents (doc_id, text): a row of kind `docs` with who holds each distinct shingle, and rows of kind
-    `count` with the shingles themselves, one for each of `places` ranges."""
+    """Blocks of documents (doc_id, text): one row each with who holds each distinct shingle (`docs` and `ids`), and one
+    row with the shingles themselves for each of `places` ranges. Rows of the first kind have a place of their own."""
     width = -(-(1 << (63 - DOC_BITS)) // places)
 
     def rows(block: int, ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
@@ -103,14 +103,14 @@ def shingle_blocks(docs: DataFrame, places: int) -> DataFrame:
         shingles, counts = np.unique(held >> DOC_BITS, return_counts=True)
         edges = np.flatnonzero(np.diff(shingles // width, prepend=-1, append=places))
         out = [
-            {"kind": "count", "place": int(shingles[a]) // width, "block": block, "first": int(a), "items": pack_numbers(shingles[a:b], True), "counts": pack_numbers(counts[a:b])}
+            {"place": int(shingles[a]) // width, "block": block, "first": int(a), "items": pack_numbers(shingles[a:b], True), "counts": pack_numbers(counts[a:b])}
             for a, b in zip(edges, edges[1:])
         ]
-        out.append({"kind": "docs", "block": block, "counts": pack_numbers(counts), "docs": pack_numbers(held & ((1 << DOC_BITS) - 1)), "ids": ids})
+        out.append({"place": -1 - block, "block": block, "counts": pack_numbers(counts), "docs": pack_numbers(held & ((1 << DOC_BITS) - 1)), "ids": ids})
         return pa.RecordBatch.from_pylist(out, schema)
 
     number, binary = pa.int64(), pa.binary()
-    schema = pa.schema([("kind", pa.string()), ("place", number), ("block", number), ("first", number), ("items", binary), ("counts", binary), ("docs", binary), ("ids", pa.list_(number))])
+    schema = pa.schema([("place", number), ("block", number), ("first", number), ("at", binary), ("items", binary), ("counts", binary), ("docs", binary), ("ids", pa.list_(number))])
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
@@ -125,11 +125,16 @@ def shingle_blocks(docs: DataFrame, places: int) -> DataFrame:
         if ids:
             yield rows(block, ids, texts)
 
-    return docs.select("doc_id", "text").mapInArrow(blocks, _BLOCKS)
+    return docs.select("doc_id", "text").mapInArrow(blocks, f"place long, {_ROWS}")
 
 
 def shared_shingles(counted: pd.DataFrame) -> pd.DataFrame:
-    """For each block, which of its shingles in one range more than one document holds, and how many do."""
+    """For each block, which of its shingles in one range more than one document holds, and how many do.
+
+    Rows that say who holds a block's shingles pass unchanged, as they are needed with the answers.
+    """
+    if counted["place"].iloc[0] < 0:
+        return counted.drop(columns="place")
     items = [unpack_numbers(x, True) for x in counted["items"]]
     names, place = np.unique(np.concatenate(items), return_inverse=True)
     total = np.bincount(place, np.concatenate([unpack_numbers(x) for x in counted["counts"]]), len(names)).astype(np.int64)[place]
@@ -139,17 +144,18 @@ def shared_shingles(counted: pd.DataFrame) -> pd.DataFrame:
         shared = np.flatnonzero(held > 1)
         if len(shared):
             out.append((block, first, pack_numbers(shared, True), pack_numbers(own[shared], True), pack_numbers(held[shared])))
-    return pd.DataFrame(out, columns=["block", "first", "at", "items", "counts"])
+    return pd.DataFrame(out, columns=["block", "first", "at", "items", "counts"]).assign(docs=None, ids=None)
 
 
-def comparable_sets(shared: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
+def comparable_sets(block: pd.DataFrame) -> pd.DataFrame:
     """The set size of each document of a block and, where three quarters of its shingles are shared, those, rarest first."""
-    out = []
+    out, own = [], block["docs"].notna()
+    blocks, shared = block[own], block[~own]
     for counts, docs, ids in zip(blocks["counts"], blocks["docs"], blocks["ids"]):
-        counts, docs = unpack_numbers(counts), unpack_numbers(docs)
+        counts, docs, ids = unpack_numbers(counts), unpack_numbers(docs), np.asarray(ids, np.int64)
         total, names = np.ones(len(counts), np.int64), np.zeros(len(counts), np.int64)
-        for first, at, items, held in zip(shared["first"], shared["at"], shared["items"], shared["counts"]):
-            at = unpack_numbers(at, True) + first
+        for first, at, items, held in zip(shared["first"].astype(int), shared["at"], shared["items"], shared["counts"]):
+            at = unpack_numbers(at, True) + int(first)
             total[at], names[at] = unpack_numbers(held), unpack_numbers(items, True)
         size = np.bincount(docs, minlength=len(ids))
         item = np.repeat(np.arange(len(counts)), counts)
@@ -160,7 +166,7 @@ def comparable_sets(shared: pd.DataFrame, blocks: pd.DataFrame) -> pd.DataFrame:
         order = np.lexsort((names[item], total[item], docs))
         sets = np.split(names[item[order]], np.cumsum(np.bincount(docs, minlength=len(ids)))[:-1])
         out.append(pd.DataFrame({"doc_id": ids, "n_shingles": size, "shingles": [s if e else None for s, e in zip(sets, enough)]}))
-    return pd.concat(out) if out else pd.DataFrame({"doc_id": [], "n_shingles": [], "shingles": []})
+    return pd.concat(out)
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -213,10 +219,9 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nobody = F.lit((1 << 63) - 1)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), nobody).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = cut_lineage(shingle_blocks(docs, size // COUNTED_BYTES + 1))
-    shared = blocks.where("kind = 'count'").groupBy("place").applyInPandas(shared_shingles, "block long, first long, at binary, items binary, counts binary")
-    held = blocks.where("kind = 'docs'").select("block", "counts", "docs", "ids")
-    compared = cut_lineage(shared.groupBy("block").cogroup(held.groupBy("block")).applyInPandas(comparable_sets, _SETS))
+    blocks = shingle_blocks(docs, size // COUNTED_BYTES + 1)
+    answers = blocks.groupBy("place").applyInPandas(shared_shingles, _ROWS)
+    compared = cut_lineage(answers.groupBy("block").applyInPandas(comparable_sets, _SETS))
 
     sets = compared.where("shingles is not null")
     whole = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))
