@@ -3,7 +3,7 @@
 A document's tokens end with a separator. Documents longer than a sequence are cut into whole sequences behind a first
 piece that takes the rest. Pieces are dealt into groups by hash, and each group is packed by best fit, longest first.
 A local search then works on the bins that are not full: it moves a piece, exchanges one for one or two for one, so that
-the fuller bin grows. Each step raises the sum of squared fills, until bins run empty or no bin can be saved.
+the fuller bin grows. Each step raises the sum of squared fills, until bins run empty or none can be saved.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ CAPACITY = 2048
 SEPARATOR = 0
 #: About so many pieces are packed together.
 GROUP_PIECES = 1 << 14
+#: The local search offers a bin's pieces to so many others, and gives up after so many bins in a row that stay.
+NEIGHBOURS, PATIENCE = 64, 8
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -113,30 +115,35 @@ def _best_exchange(target: np.ndarray, donor: np.ndarray, room: int) -> tuple[li
 
 
 def empty_bins(bins: list[list[int]], lengths: np.ndarray, capacity: int) -> list[list[int]]:
-    """Local search among the bins that are not full, until their number is the least possible or nothing improves."""
+    """Local search among the bins that are not full, which hands the pieces of the emptiest to fuller ones.
+
+    A bin that keeps some pieces gets another chance when the next one has made room. The search ends at the least
+    possible number of bins, or when PATIENCE bins in a row could not be emptied.
+    """
     fill = np.array([lengths[b].sum() for b in bins])
-    least, open_bins = -(-int(lengths.sum()) // capacity), {i for i in range(len(bins)) if fill[i] < capacity}
-    left, stuck = len(bins), set()
-    while left > least and (donors := open_bins - stuck):
-        donor, improved = min(donors, key=lambda i: fill[i]), False
-        for target in sorted(open_bins - {donor}, key=lambda i: -fill[i]):
-            while bins[donor] and fill[target] >= fill[donor]:
-                step = _best_exchange(lengths[bins[target]], lengths[bins[donor]], capacity - int(fill[target]))
-                if step is None:
-                    break
-                out, back = [bins[donor][i] for i in step[0]], [bins[target][i] for i in step[1]]
-                bins[donor] = [p for p in bins[donor] if p not in out] + back
-                bins[target] = [p for p in bins[target] if p not in back] + out
-                moved = int(lengths[out].sum() - lengths[back].sum())
-                fill[donor], fill[target], improved = fill[donor] - moved, fill[target] + moved, True
-            if fill[target] == capacity:
-                open_bins.discard(target)
-            if not bins[donor]:
-                break
-        if not bins[donor]:
-            open_bins.discard(donor)
-            left -= 1
-        stuck = set() if improved else stuck | {donor}
+
+    def hand_over(donor: int, target: int) -> bool:
+        moved = False
+        while bins[donor] and (step := _best_exchange(lengths[bins[target]], lengths[bins[donor]], capacity - int(fill[target]))):
+            out, back = [bins[donor][i] for i in step[0]], [bins[target][i] for i in step[1]]
+            bins[donor] = [p for p in bins[donor] if p not in out] + back
+            bins[target] = [p for p in bins[target] if p not in back] + out
+            fill[donor], fill[target], moved = lengths[bins[donor]].sum(), lengths[bins[target]].sum(), True
+        return moved
+
+    left, least, tried = len(bins), -(-int(lengths.sum()) // capacity), []
+    while left > least and len(tried) < PATIENCE:
+        open_bins = np.flatnonzero((fill > 0) & (fill < capacity))
+        open_bins = [i for i in open_bins[np.argsort(fill[open_bins], kind="stable")].tolist() if i not in tried]
+        if len(open_bins) < 2:
+            break
+        donor, targets = open_bins[0], open_bins[1 : NEIGHBOURS + 1]
+        while bins[donor] and any([hand_over(donor, t) for t in targets if fill[t] < capacity]):
+            pass
+        for earlier in tried if bins[donor] else []:
+            hand_over(*sorted((earlier, donor), key=lambda i: fill[i]))
+        emptied = sum(not bins[i] for i in (donor, *tried))
+        left, tried = left - emptied, [] if emptied else [*tried, donor]
     return [b for b in bins if b]
 
 
