@@ -225,16 +225,23 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     sets = compared.where("shingles is not null")
     whole = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))
-    copies = cut_lineage(_first_of(sets.where("size(shingles) = n_shingles").withColumn("whole", whole), "whole"))
-    sets = cut_lineage(sets.join(copies, F.col("doc_id") == F.col("a"), "left_anti"))
+    sets = sets.withColumn("whole", F.when(F.size("shingles") == F.col("n_shingles"), whole))
+    # of equal sets the first stands for all; an id with several texts can have several firsts, which belong together
+    first = sets.groupBy("whole").agg(F.min("doc_id").alias("first"))
+    copies = cut_lineage(sets.select("doc_id", "whole").join(first, "whole").where("doc_id <> first"))
+    stands_for = copies.groupBy("doc_id").agg(F.min("first").alias("first"), F.max("first").alias("last"))
+    sets = cut_lineage(sets.join(copies, ["doc_id", "whole"], "left_anti").drop("whole"))
     hashes = [F.struct(F.lit(i), F.array_min(F.transform("shingles", _hash_with(i)))) for i in range(MIN_HASHES)]
     hashed = sets.select("doc_id", F.explode(F.array(*hashes)).alias("hash"))
-    groups = connected_components(copies.union(_links(_first_of(hashed, "hash"), sets)))
+    same = copies.join(stands_for.where("first < last").drop("last").withColumnRenamed("first", "b"), "doc_id")
+    same = same.select(F.explode(F.array("first", "doc_id")).alias("a"), "b")
+    groups = connected_components(same.union(_links(_first_of(hashed, "hash"), sets)))
     rest = cut_lineage(_links(_rest_of_links(sets, groups), sets))
     if not rest.isEmpty():
         groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
-    found = compared.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
-    return found.select(F.nullif("doc_id", nobody).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "doc_id"), nobody).alias("component_id"))
+    found = compared.select("doc_id", "n_shingles").join(stands_for.select("doc_id", "first"), "doc_id", "left")
+    found = found.withColumn("set", F.coalesce("first", "doc_id")).join(groups, F.col("set") == F.col("node"), "left")
+    return found.select(F.nullif("doc_id", nobody).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "set"), nobody).alias("component_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
