@@ -91,8 +91,9 @@ def kd_shards(rows: DataFrame, dimensions: list[str], shards: int) -> DataFrame:
             break
         cuts = _find_cuts(placed, nodes, sum(f["bytes"] for f in facts) / shards)
         table = literal_table(spark, "node long, dim int, cut long, half long", [{"node": n["node"], "dim": n["dim"], "cut": cuts[n["node"]], "half": n["leaves"] // 2} for n in nodes])
-        right = F.when(F.get("place", F.col("dim")) >= F.col("cut"), F.col("half")).otherwise(0)
-        placed = placed.join(F.broadcast(table), "node", "left").select(*rows.columns, "place", (F.col("node") + right).alias("node"))
+        right = F.when(F.get("place", F.col("dim")) >= F.col("cut"), F.col("half")).otherwise(F.lit(0))
+        # written at each level, so that no plan holds the joins of all levels
+        placed = cut_lineage(placed.join(F.broadcast(table), "node", "left").select(*rows.columns, "place", (F.col("node") + right).alias("node")))
         leaves = {k: v for node, n in leaves.items() for k, v in (((node, n // 2), (node + n // 2, n - n // 2)) if n > 1 else ((node, n),))}
     return placed.select(*rows.columns, F.col("node").cast("int").alias("shard"))
 
