@@ -330,22 +330,23 @@ def _conv_fields(ctx, name, x, width, filters, activation="tanh"):
     return A.tanh(y) if activation == "tanh" else y
 
 
+def _pool_sizes(fields, layers):
+    """How many of the largest values stay after each convolution: a share that shrinks layer by layer, then three."""
+    depth = np.arange(1, layers)
+    share = 1 - (depth / layers) ** (layers - depth)
+    sizes = np.append(np.floor(share * fields).clip(1), 3)
+    return np.minimum.accumulate(np.append(fields, sizes))[1:].astype(int).tolist()
+
+
 def ccpm(spec, ctx):
-    e = _E(spec, ctx)
-    n, f, d = e.shape
-    x = A.reshape(e, (n, f, d, 1))
-    widths = spec.hp.get("conv_widths", (6, 5))
-    filters = spec.hp.get("conv_filters", (4, 4))
-    l = len(widths)
-    height = f
-    for i in range(1, l + 1):
-        x = _conv_fields(ctx, f"ccpm.{i}", x, widths[i - 1], filters[i - 1])
-        k = max(1, int((1 - pow(i / l, l - i)) * f)) if i < l else 3
-        k = min(k, height)
-        x = A.top_k_along(x, axis=1, k=k)
-        height = k
-    h = mlp(ctx, "dnn", flatten(A.reshape(x, (n, -1))), spec.hp.get("hidden", (128, 64)))
-    return _bias(ctx, _sum([_lin(spec, ctx, use_dense=False), head(ctx, "dnn.head", h)]))
+    vectors = _E(spec, ctx)
+    maps = A.reshape(vectors, (*vectors.shape, 1))
+    rows, fields = maps.shape[:2]
+    widths, filters = spec.hp.get("conv_widths", (6, 5)), spec.hp.get("conv_filters", (4, 4))
+    for layer, (width, count, kept) in enumerate(zip(widths, filters, _pool_sizes(fields, len(widths))), start=1):
+        maps = A.top_k_along(_conv_fields(ctx, f"ccpm.{layer}", maps, width, count), axis=1, k=kept)
+    hidden = mlp(ctx, "dnn", A.reshape(maps, (rows, -1)), spec.hp.get("hidden", (128, 64)))
+    return _bias(ctx, _sum([_lin(spec, ctx, use_dense=False), head(ctx, "dnn.head", hidden)]))
 
 
 def fgcnn(spec, ctx):

@@ -265,7 +265,9 @@ def transform_dense(df: DataFrame, specs) -> DataFrame:
     """Apply each numeric spec's transform (SQL text over `x`) to its column; nulls stay null."""
     for s in specs:
         if s.transform:
-            df = df.withColumn("x", F.col(s.name).cast("double")).withColumn(s.name, F.expr(s.transform)).drop("x")
+            # functions such as greatest() would turn a null into a value
+            value = F.when(F.col("x").isNotNull(), F.expr(s.transform))
+            df = df.withColumn("x", F.col(s.name).cast("double")).withColumn(s.name, value).drop("x")
     return df
 
 

@@ -49,17 +49,19 @@ def criteo_hashed_deepfm_ctr(spark: SparkSession, folder: str) -> DataFrame:
 
 MOVIE_FIELDS = ["user_id", "movie_id", "gender", "age", "occupation", "zip"]
 RATING_KEY = ["user_id", "movie_id", "timestamp"]
+#: The same columns under names that encoding leaves alone.
+RAW_KEY = [f"raw_{c}" for c in RATING_KEY]
 
 
 def _ratings(spark, folder) -> DataFrame:
     r = read_table(spark, folder, "ratings")
-    return r.select(*RATING_KEY, "rating", "genres", "gender", "age", "occupation", "zip").withColumn(
-        "rating_d", F.col("rating").cast("double")
+    return r.select(*RATING_KEY, "rating", "genres", "gender", "age", "occupation", "zip").withColumns(
+        {"rating_d": F.col("rating").cast("double"), **{raw: F.col(c) for raw, c in zip(RAW_KEY, RATING_KEY)}}
     )
 
 
 def _rating_split(df: DataFrame):
-    flag = is_test(F.concat_ws("|", *[F.col(c).cast("string") for c in (*RATING_KEY, "rating")]))
+    flag = is_test(F.concat_ws("|", *[F.col(c).cast("string") for c in RAW_KEY]))
     return df.where(~flag), df.where(flag)
 
 
@@ -68,10 +70,10 @@ def _regression(spark, df, views, fields, pooled=(), extra_cols=()):
         "deepfm", views, dense=[], labels=["rating_d"], tasks=["regression"], hp={"fields": fields, "pooled": list(pooled)}
     )
     tr, te = _rating_split(df)
-    keys = [*RATING_KEY, "rating"]
+    keys = [*RAW_KEY, "rating"]
     state = trainer.train(spec, tr, keys, EPOCHS)
     out = trainer.score(spec, state, te, keys, keys, ["prediction"])
-    return out.select(*RATING_KEY, "rating", "prediction")
+    return out.select(*(F.col(raw).alias(c) for raw, c in zip(RAW_KEY, RATING_KEY)), "rating", "prediction")
 
 
 def movielens_rating_regression(spark: SparkSession, folder: str) -> DataFrame:

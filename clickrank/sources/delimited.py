@@ -20,24 +20,21 @@ def read_examples(
     """Read delimited examples under a declared schema; returns (good rows, malformed lines).
 
     Lines with the wrong field count or values that do not parse are set
-    aside with their raw text instead of being dropped silently.
+    aside with their raw text. Every line is parsed as a whole, so counting
+    rows or selecting a few columns finds the same lines malformed. A record
+    is one line; with `header`, lines that repeat the column names are no data.
     """
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
-    with_corrupt = T.StructType(list(schema.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    raw = (
-        spark.read.schema(with_corrupt)
-        .option("header", header)
-        .option("sep", sep)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", "_corrupt_record")
-        .option("enforceSchema", True)
-        .csv(path)
-    )
-    good = raw.where(F.col("_corrupt_record").isNull()).drop("_corrupt_record")
-    # Spark refuses a scan that reads only the corrupt-record column, so keep the parsed ones too.
-    bad = raw.where(F.col("_corrupt_record").isNotNull()).withColumnRenamed("_corrupt_record", "line")
-    return good, bad
+    checked = T.StructType([*schema.fields, T.StructField("_corrupt_record", T.StringType())])
+    lines = spark.read.text(path).where(F.length("value") > 0)
+    if header:
+        lines = lines.where(F.col("value") != sep.join(schema.names))
+    options = {"sep": sep, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+    rows = lines.select("value", F.from_csv("value", checked.simpleString(), options).alias("row"))
+    malformed = F.col("row._corrupt_record").isNotNull()
+    good = rows.where(~malformed).select(*(F.col(f"row.{c}") for c in schema.names))
+    return good, rows.where(malformed).select(F.col("value").alias("line"))
 
 
 def write_vocabulary(df: DataFrame, path: str) -> None:
