@@ -7,6 +7,8 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickrank.session import output_folder
+
 #: Rows of a group are numbered in so many parts, by as many tasks.
 PARTS = 512
 
@@ -28,3 +30,14 @@ def number_rows(df: DataFrame, group: str, spread: Column, order: list[str], nam
     numbered = rows.withColumn("_place", F.row_number().over(Window.partitionBy(group, "_part").orderBy(*order)) - 1)
     joined = numbered.join(parts, (F.col(group) == F.col("_group")) & (F.col("_part") == F.col("_number")))
     return joined.withColumn(name, (F.col("_ahead") + F.col("_place")).cast("long")).select(*df.columns, name)
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """`rows`, written as a table under the shared checkpoint folder and read again.
+
+    Unlike a checkpoint it is planned by its true size. In a loop of joins the estimates would otherwise multiply from
+    round to round, until planning takes longer than the work.
+    """
+    path = output_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
