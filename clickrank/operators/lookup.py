@@ -5,33 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Dictionaries up to this many keys are shipped to tasks as one broadcast map.
-BROADCAST_MAP_KEYS = 1_000_000
-
 
 def map_list_ids(df: DataFrame, tokens: str, dictionary: DataFrame, out_col: str, default: int = 0) -> DataFrame:
-    """Map every element of a list column through a (key, id) dictionary; misses give `default`.
+    """Map every element of a list column through a (key, id) dictionary; misses and null elements give `default`.
 
-    A dictionary of checked, bounded size becomes one broadcast map and the
-    lists are mapped in place. A larger one is joined element by element and
-    the lists are rebuilt per distinct input row, which keeps repeated rows
-    and element order.
+    Each distinct list is looked up once, by a join of its elements, whatever the size of the dictionary. Null lists stay
+    null and empty ones empty. A key that the dictionary repeats has its least id.
     """
-    n = dictionary.count()
-    if n <= BROADCAST_MAP_KEYS:
-        m = dictionary.agg(F.map_from_entries(F.collect_list(F.struct("key", "id"))).alias("_map")).withColumn("_one", F.lit(1))
-        out = df.withColumn("_one", F.lit(1)).join(F.broadcast(m), "_one")
-        mapped = F.transform(F.col(tokens), lambda t: F.coalesce(F.try_element_at(F.col("_map"), t), F.lit(default).cast("bigint")))
-        return out.withColumn(out_col, mapped).drop("_map", "_one")
-    keys = df.columns
-    ex = df.select(*keys, F.posexplode(tokens).alias("_pos", "_tok"))
-    ex = ex.join(dictionary.select(F.col("key").alias("_tok"), F.col("id").alias("_id")), "_tok", "left")
-    grouped = ex.groupBy(*keys).agg(
-        F.array_sort(F.array_distinct(F.collect_list(F.struct("_pos", F.coalesce("_id", F.lit(default).cast("bigint")).alias("_id"))))).alias("_l")
-    )
-    cond = [df[k].eqNullSafe(grouped[k]) for k in keys]
-    out = df.join(grouped, cond, "left").select(*[df[k] for k in keys], grouped["_l"])
-    return out.withColumn(out_col, F.coalesce(F.transform("_l", lambda s: s["_id"]), F.array().cast("array<bigint>"))).drop("_l")
+    ids = dictionary.groupBy(F.col("key").alias("_token")).agg(F.min("id").cast("bigint").alias("_id"))
+    elements = df.select(F.col(tokens).alias("_list")).distinct().select("_list", F.posexplode("_list").alias("_at", "_token"))
+    found = elements.join(ids, "_token", "left").select("_list", F.struct("_at", F.coalesce("_id", F.lit(default).cast("bigint")).alias("_id")).alias("_found"))
+    lists = found.groupBy("_list").agg(F.array_sort(F.collect_list("_found"))["_id"].alias("_ids"))
+    mapped = F.when(F.col(tokens).isNotNull(), F.coalesce("_ids", F.array().cast("array<bigint>")))
+    return df.join(lists, F.col(tokens) == F.col("_list"), "left").withColumn(out_col, mapped).drop("_list", "_ids")
 
 
 def vector_of(name: Column, dim: int, prefix: str) -> Column:
