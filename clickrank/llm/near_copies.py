@@ -8,8 +8,9 @@ pairs, and skips work by the relations between sets:
 2. Equal sets become one set. Each remaining set is compared with the first set that has the same min-hash. A set that
    links to it takes over its answers: both are in one group, and what one links to is not looked up for the other.
 3. What could still link two groups is found with an index of each set's rarest shingles, which two linked sets must
-   share. Lists within one group are skipped as a whole. The others are kept in blocks by set size and joined by
-   position, and blocks whose sizes or positions rule out a link are skipped.
+   share. Lists within one group are skipped as a whole. In the others each set is first compared with a few sets drawn
+   for the list, which joins most groups that belong together and closes their lists. What is left is kept in blocks by
+   set size and joined by position, and blocks whose sizes or positions rule out a link are skipped.
 
 Every pair that is not skipped is verified by its shingles, so the groups are exact.
 """
@@ -23,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.components import connected_components
@@ -35,6 +36,8 @@ DOC_BITS, BLOCK_BYTES = 12, 6 << 20
 #: Bytes of text whose shingles are counted by one task.
 COUNTED_BYTES = 8 << 20
 MIN_HASHES = 2
+#: So many sets are drawn from each list of the index, to compare the others with before any two of them.
+DRAWN = 16
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _RANDOM = np.random.default_rng(5)
@@ -187,26 +190,49 @@ def _first_of(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key, F.col("doc_id").alias("a")).join(first, key).where("a <> b").select("a", "b").distinct()
 
 
-def _rest_of_links(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents in different groups that can still link, from an index of their rarest shingles."""
+def _rarest_shingles(sets: DataFrame) -> DataFrame:
+    """An index of the shingles by which a set can be found: two linked sets share at least one of them."""
     alone = F.col("n_shingles") - F.size("shingles")
     # linked sets share one of their n - ceil(3 n / 4) + 1 rarest shingles; those that nobody shares come first
     prefix = F.greatest(F.lit(0), F.floor(F.col("n_shingles") / 4).cast("int") + 1 - alone.cast("int"))
-    rows = sets.join(groups, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.col("n_shingles").alias("n"), alone.alias("alone"), F.coalesce("component", "doc_id").alias("part"),
+    rows = sets.select(
+        "doc_id", F.col("n_shingles").alias("n"), alone.alias("alone"),
         # sizes of linked sets differ by a factor of 4/3 at most, so they are in one block or in two next to each other
         F.floor(F.log(F.col("n_shingles")) / F.log(F.lit(1.34))).alias("sizes"), F.posexplode(F.slice("shingles", F.lit(1), prefix)).alias("at", "shingle"),
     )
-    index = cut_lineage(rows.withColumn("left", F.col("n") - F.col("alone") - F.col("at")))
-    lists = index.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    index = index.join(lists.select("shingle"), "shingle", "left_semi").select("shingle", "sizes", "doc_id", "part", "n", "alone", "left")
-    larger = index.select("shingle", F.explode(F.array("sizes", F.col("sizes") - 1)).alias("sizes"), *(F.col(c).alias(f"{c}_b") for c in index.columns[2:]))
-    possible = (
-        (F.col("part") != F.col("part_b")) & ((F.col("n") < F.col("n_b")) | (F.col("n") == F.col("n_b")) & (F.col("doc_id") < F.col("doc_id_b")))
-        & (7 * F.least("left", "left_b") >= 3 * (F.col("n") + F.col("n_b")))
+    return rows.withColumn("left", F.col("n") - F.col("alone") - F.col("at")).drop("at")
+
+
+def _open_lists(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """The lists of the index that hold documents of several groups (`part`)."""
+    rows = index.join(groups, F.col("doc_id") == F.col("node"), "left").withColumn("part", F.coalesce("component", "doc_id")).drop("node", "component")
+    lists = rows.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    return rows.join(lists.select("shingle"), "shingle", "left_semi")
+
+
+def _can_link() -> Column:
+    """Whether two entries of a list, the other's columns ending in _b, leave enough shingles for a link of two groups."""
+    return (
+        (F.col("part") != F.col("part_b")) & (7 * F.least("left", "left_b") >= 3 * (F.col("n") + F.col("n_b")))
         & (F.least(F.col("n") - F.col("alone"), F.col("n_b") - F.col("alone_b")) >= 3 * (F.col("alone") + F.col("alone_b")))
     )
-    return index.join(larger, ["shingle", "sizes"]).where(possible).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
+def _with_some_of_list(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """Pairs of each document with up to DRAWN documents of its size in each of its lists, drawn anew for each list."""
+    rows = _open_lists(index, groups)
+    entry = F.struct(F.xxhash64("doc_id", "shingle").alias("draw"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "part", "n", "alone", "left")))
+    drawn = rows.groupBy("shingle", "sizes", F.pmod(F.xxhash64("shingle", "doc_id"), F.lit(DRAWN))).agg(F.min(entry).alias("one")).select("shingle", "sizes", "one.*")
+    pairs = rows.join(drawn, ["shingle", "sizes"]).where(_can_link())
+    return pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
+
+
+def _within_lists(index: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs of documents in different groups that can still link."""
+    rows = _open_lists(index, groups).select("shingle", "sizes", "doc_id", "part", "n", "alone", "left")
+    larger = rows.select("shingle", F.explode(F.array("sizes", F.col("sizes") - 1)).alias("sizes"), *(F.col(c).alias(f"{c}_b") for c in rows.columns[2:]))
+    once = (F.col("n") < F.col("n_b")) | (F.col("n") == F.col("n_b")) & (F.col("doc_id") < F.col("doc_id_b"))
+    return rows.join(larger, ["shingle", "sizes"]).where(once & _can_link()).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -236,9 +262,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     same = copies.join(stands_for.where("first < last").drop("last").withColumnRenamed("first", "b"), "doc_id")
     same = same.select(F.explode(F.array("first", "doc_id")).alias("a"), "b")
     groups = connected_components(same.union(_links(_first_of(hashed, "hash"), sets)))
-    rest = cut_lineage(_links(_rest_of_links(sets, groups), sets))
-    if not rest.isEmpty():
-        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
+    index = cut_lineage(_rarest_shingles(sets))
+    for candidates in (_with_some_of_list, _within_lists):
+        links = cut_lineage(_links(candidates(index, groups), sets))
+        if not links.isEmpty():
+            groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     found = compared.select("doc_id", "n_shingles").join(stands_for.select("doc_id", "first"), "doc_id", "left")
     found = found.withColumn("set", F.coalesce("first", "doc_id")).join(groups, F.col("set") == F.col("node"), "left")
     return found.select(F.nullif("doc_id", nobody).alias("doc_id"), "n_shingles", F.nullif(F.coalesce("component", "set"), nobody).alias("component_id"))
