@@ -4,7 +4,7 @@ Documents get hash-random keys. Within each source they are ordered by key, and
 says where the source's budget is used up: everything before the cut is taken, and the document that the cut runs
 through gives the rest. A budget beyond the source's size first takes whole epochs.
 
-Keys are spread evenly, so their leading bits deal a source into `SLICES` equal ranges in key order. Range totals are
+Keys are spread evenly, so their leading `SLICE_BITS` bits deal a source into equal ranges in key order. Range totals are
 summed first and each range orders its own rows, so a source that holds a third of all rows is sorted by many tasks.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickrank.session import read_table
 
-SLICES = 4096
+SLICE_BITS = 12
 MOST_EPOCHS = 3
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -56,9 +56,9 @@ def mix_sources(docs: DataFrame, seed: int = 0) -> DataFrame:
     seed only, so reruns agree; repeated rows are as many documents.
     """
     rows = docs.select("doc_id", "source", "size", F.xxhash64("doc_id", F.lit(seed)).alias("key"))
-    rows = rows.withColumn("slice", F.pmod(F.shiftrightunsigned("key", 40), F.lit(SLICES)))
+    rows = rows.withColumn("slice", F.shiftrightunsigned("key", 64 - SLICE_BITS))
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
-    # sums of few numbers: SLICES for each source
+    # sums of few numbers: one of each slice for each source
     ahead = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     targets = source_targets(slices.groupBy("source").agg(F.sum("slice_size").alias("source_size")))
     slices = slices.withColumn("ahead", F.coalesce(F.sum("slice_size").over(ahead), F.lit(0)))

@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from clickrank.llm.mixing import count_words, mix_sources, repeat_to_targets
 
 
@@ -33,6 +35,13 @@ def test_sources_meet_their_targets(corpus, prose):
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs.repartition(7)).collect()))
 
 
+def test_budget_is_cut_at_one_key(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "a").otherwise("b").alias("source"), F.lit(10).alias("size"))
+    rows = mix_sources(docs, 5).where("source = 'a'").withColumn("key", F.xxhash64("doc_id", F.lit(5))).collect()
+    taken = [r["taken"] for r in sorted(rows, key=lambda r: r["key"] % 2**64)]
+    assert taken == sorted(taken, reverse=True) and taken[0] > taken[-1]
+
+
 def test_mixed_documents_repeat_whole(corpus, prose):
     docs = corpus([(prose(10), "en", "a")] * 30 + [(prose(10), "en", "b")] * 5 + [("", "en", "b")])
     mixed = repeat_to_targets(docs)
