@@ -44,6 +44,13 @@ def test_one_of_each_group_stays_with_its_columns(corpus, prose):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [0, 3, 4, 5]
 
 
+def test_rows_with_repeated_or_null_ids_are_documents_of_their_own(spark, prose):
+    a, b, c, d = (prose(50) for _ in range(4))
+    rows = [(None, a), (None, a), (None, d), *[(4, b)] * 20, (4, c), (7, b), (9, c), (-3, d), (None, None), (None, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (4, b), (4, c), (-3, d), (None, None), (None, None)]))
+
+
 def test_odd_tables(spark, corpus):
     assert similar_groups(corpus([]).limit(0)).count() == 0
     rows = [(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "x")]
