@@ -476,6 +476,7 @@ def din(spec, ctx):
     q, keys, mask = _candidate_and_history(spec, ctx)
     pooled, w = attention_unit(ctx, "din.att", q, keys, mask, spec.hp.get("att_hidden", (80, 40)), spec.hp.get("att_activation", "dice"), False)
     ctx.record("attention", w)
+    ctx.record("interest", pooled)
     x = A.concat([_X(spec, ctx), pooled], axis=-1)
     return _bias(ctx, head(ctx, "dnn.head", mlp(ctx, "dnn", x, _hidden(spec), "relu")))
 

@@ -87,3 +87,18 @@ def test_every_family_runs_forward_on_a_tiny_batch():
         out = fn(spec, ctx)
         assert out.shape == (n, len(tasks)), name
         assert np.isfinite(out.v).all(), name
+
+
+def test_history_is_summarised_by_its_attention(spark, data_dir):
+    from clickrank.models.families import FAMILIES
+    from clickrank.plans.ad_models import attention_pool
+
+    rng = np.random.default_rng(4)
+    spec = ModelSpec("din", [], labels=["y"], hp={"fields": ["c"], "history_features": ["c"], "hidden": (8,)})
+    ctx = Ctx({}, 1, False, 2)
+    ctx.views |= {"e:c": A.param(rng.normal(size=(2, 4))), "l:c": A.param(rng.normal(size=(2, 1))), "h:c": A.param(rng.normal(size=(2, 3, 4)))}
+    ctx.masks["h:c"] = np.array([[True, True, False], [False] * 3])
+    FAMILIES["din"](spec, ctx)
+    assert np.allclose(ctx.outputs["interest"], np.einsum("nt,ntd->nd", ctx.outputs["attention"], ctx.views["h:c"].v))
+    rows = attention_pool(spark, data_dir).collect()
+    assert rows and all(len(r["interest"]) == 16 and any(r["interest"]) == any(r["attention"]) for r in rows)
