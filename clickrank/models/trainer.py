@@ -57,6 +57,8 @@ UPDATE_SCHEMA = T.StructType(
 # A shard is trained sequentially by one task; its size bounds task memory and sets
 # how many local steps run between two averaging rounds.
 ROWS_PER_SHARD = 500_000
+# Most examples that one group of a scoring job holds, on average.
+ROWS_PER_SCORING_GROUP = 20_000
 DENSE_CHUNK = 4096
 
 
@@ -611,9 +613,11 @@ def make_score_fn(spec: ModelSpec, dense_state: dict, out_cols, pass_cols, extra
 def score(
     spec: ModelSpec, state: TrainState, examples: DataFrame, key_cols, pass_cols, out_cols, extract=()
 ) -> DataFrame:
-    """Score examples with trained weights; returns `pass_cols` plus one column per task output."""
-    spark = examples.sparkSession
-    shards = spark.sparkContext.defaultParallelism
+    """Score examples with trained weights; returns `pass_cols` plus one column per task output.
+
+    Small inputs make one group for each core; larger ones make more groups, not larger ones.
+    """
+    shards = max(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(examples.count() / ROWS_PER_SCORING_GROUP))
     ex = prepare_examples(spec, examples, key_cols, shards, spec.seed + 7, extra=pass_cols, labels=False)
     needed = _needed_rows(spec, ex)
     rows = needed.join(state.params, ["table", "id"], "left")

@@ -61,6 +61,23 @@ def test_training_learns_planted_signal_and_reload_scores_the_same(spark, tmp_pa
     assert diff < 1e-9
 
 
+def test_scoring_groups_do_not_grow_with_the_input(spark, monkeypatch):
+    make = trainer.make_score_fn
+
+    def group_sizes(*args):
+        score = make(*args)
+        return lambda key, ex, par: score(key, ex, par).assign(prediction=float(len(ex)))
+
+    monkeypatch.setattr(trainer, "make_score_fn", group_sizes)
+    monkeypatch.setattr(trainer, "ROWS_PER_SCORING_GROUP", 100, raising=False)
+    views = [View("e:a", "a", "a", 4), View("e:b", "b", "b", 4), View("l:a", "a", "lin:a", 1), View("l:b", "b", "lin:b", 1)]
+    spec = ModelSpec("deepfm", views, dense=["x"], labels=["label"], hp={"fields": ["a", "b"], "hidden": (16,)})
+    df = _planted(spark)
+    state = trainer.train(spec, df, ["k"], 1)
+    rows = trainer.score(spec, state, df, ["k"], ["k"], ["prediction"]).collect()
+    assert len(rows) == 3000 and max(r["prediction"] for r in rows) < 200
+
+
 def test_every_family_runs_forward_on_a_tiny_batch():
     from clickrank.models.families import FAMILIES
 
