@@ -9,8 +9,8 @@ pairs, and skips work by the relations between sets:
    links to it takes over its answers: both are in one group, and what one links to is not looked up for the other.
 3. What could still link two groups is found with an index of each set's rarest shingles, which two linked sets must
    share. Lists within one group are skipped as a whole. In the others each set is first compared with a few sets drawn
-   for the list, which joins most groups that belong together and closes their lists. What is left is kept in blocks by
-   set size and joined by position, and blocks whose sizes or positions rule out a link are skipped.
+   for the list, which joins most groups that belong together and closes their lists. What is left is joined in
+   blocks by set size, and pairs whose sizes or positions rule out a link are skipped.
 
 Every pair that is not skipped is verified by its shingles, so the groups are exact.
 """
