@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickrank.llm.tables import numbered_documents
 from clickrank.session import read_table
 
 SLICE_BITS = 12
@@ -86,10 +87,11 @@ def repeat_to_targets(docs: DataFrame) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it, whole, and none that it does not take.
 
     The one document of a source through which its budget cuts stays whole. Rows keep their columns; documents without
-    words stay once, as they use up no budget.
+    words stay once, as they use up no budget. Each row is a document of its own, also if its id is null or repeated.
     """
-    sizes = docs.select("doc_id", "source", count_words("text").alias("size"))
+    rows = numbered_documents(docs)
+    sizes = rows.select(F.col("number").alias("doc_id"), "doc.source", count_words("doc.text").alias("size"))
     copies = F.when(F.col("size") == 0, 1).otherwise(F.ceil(F.col("taken") / F.col("size"))).cast("int")
-    times = mix_sources(sizes).groupBy(F.col("doc_id").alias("id")).agg(F.max(copies).alias("copies")).where("copies > 0")
-    rows = docs.select(F.struct("*").alias("doc")).join(times, F.col("doc.doc_id").eqNullSafe(F.col("id")))
+    times = mix_sources(sizes).select(F.col("doc_id").alias("id"), copies.alias("copies")).where("copies > 0")
+    rows = rows.join(times, F.col("number") == F.col("id"))
     return rows.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.components import connected_components
-from clickrank.llm.tables import stored
+from clickrank.llm.tables import numbered_documents
 from clickrank.session import cut_lineage, read_table
 
 WORDS = 5
@@ -278,26 +278,12 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similar_groups(read_table(spark, folder, "documents"))
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """(doc, number) of every row, with different numbers that rise with the ids; null ids come last.
-
-    Ids that are all different are the numbers. Otherwise rows are sorted and stored with new ones; a hash of the text and
-    a random number deal the rows of one id to many tasks.
-    """
-    number = F.col("doc_id").cast("long")
-    rows = docs.select(F.struct("*").alias("doc"), number.alias("number"))
-    if docs.groupBy(number.alias("number")).count().where("number is null or count > 1").isEmpty():
-        return rows
-    ordered = rows.orderBy(F.col("number").asc_nulls_last(), F.xxhash64("doc.text"), F.rand(0))
-    return stored(ordered.select("doc", F.monotonically_increasing_id().alias("number")), "numbered")
-
-
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """`docs` without near copies: of each group one row with the least id stays. Rows keep their columns.
 
     Each row is a document of its own, also if its id is null or that of other rows.
     """
-    rows = _numbered(docs)
+    rows = numbered_documents(docs)
     groups = similar_groups(rows.select(F.col("number").alias("doc_id"), "doc.text"))
     others = groups.where("component_id < doc_id").select("doc_id")
     return rows.join(others, F.col("number") == F.col("doc_id"), "left_anti").select("doc.*")

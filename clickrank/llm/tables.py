@@ -41,3 +41,17 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     path = output_folder(rows.sparkSession, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def numbered_documents(docs: DataFrame) -> DataFrame:
+    """(doc, number) of every row, with different numbers that rise with the ids; null ids come last.
+
+    Ids that are all different are the numbers. Otherwise rows are sorted and stored with new ones; a hash of the text and
+    a random number deal the rows of one id to many tasks.
+    """
+    number = F.col("doc_id").cast("long")
+    rows = docs.select(F.struct("*").alias("doc"), number.alias("number"))
+    if docs.groupBy(number.alias("number")).count().where("number is null or count > 1").isEmpty():
+        return rows
+    ordered = rows.orderBy(F.col("number").asc_nulls_last(), F.xxhash64("doc.text"), F.rand(0))
+    return stored(ordered.select("doc", F.monotonically_increasing_id().alias("number")), "numbered")

@@ -49,3 +49,10 @@ def test_mixed_documents_repeat_whole(corpus, prose):
     counts = {r["source"]: r["count"] for r in mixed.where("text <> ''").groupBy("source").count().collect()}
     assert counts == {"a": 20, "b": 15} and mixed.where("text = ''").count() == 1
     assert repeat_to_targets(docs.limit(0)).count() == 0
+
+
+def test_rows_with_null_or_repeated_ids_keep_to_the_budget(corpus, prose):
+    docs = corpus([(prose(10), "en", "a")] * 30 + [(prose(10), "en", "b")] * 5)
+    for ids in ("null", "doc_id div 10", "if(doc_id < 20, null, 7)"):
+        mixed = repeat_to_targets(docs.selectExpr(f"cast({ids} as long) as doc_id", "text", "source"))
+        assert {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()} == {"a": 20, "b": 15}

@@ -11,9 +11,7 @@ from clickrank.llm.packing import best_fit, empty_bins, pack_documents
 
 @pytest.fixture(scope="module")
 def tokenizer():
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 def test_sequences_hold_every_token_once(corpus, prose, tokenizer):
@@ -48,6 +46,25 @@ def test_local_search_empties_bins_that_best_fit_leaves():
     assert saved > 0
 
 
+def test_search_fills_sequences_that_best_fit_leaves_open():
+    # 1500 sequences can be filled exactly by three pieces each; best fit alone takes 1593
+    draw, lengths = np.random.default_rng(0), []
+    while len(lengths) < 4500:
+        a, b = draw.integers(400, 901, 2).tolist()
+        if 400 <= 2048 - a - b <= 900:
+            lengths += [a, b, 2048 - a - b]
+    lengths = np.array(lengths)
+    bins = empty_bins(best_fit(lengths, 2048), lengths, 2048)
+    assert sorted(sum(bins, [])) == list(range(4500)) and all(lengths[b].sum() <= 2048 for b in bins)
+    assert len(bins) <= 1563
+
+
+def test_ids_stay_exact_beside_null_and_repeated_ones(spark):
+    rows = [(None, "a b"), (2**53 + 1, "c"), (2**53 + 3, "d e"), (2**53 + 3, "d e"), (None, None)] * 3
+    found = pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, (r["doc_id"] for r in found))) == sorted(str(i) for i, _ in rows)
+
+
 def test_many_tiny_pieces_and_empty_tables(corpus):
     lengths = np.array([1] * 5000 + [1500] * 3)
     assert len(empty_bins(best_fit(lengths, 2048), lengths, 2048)) == 5
