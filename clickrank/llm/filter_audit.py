@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.llm.mixing import WORD
-from clickrank.session import read_table
+from clickrank.session import cut_lineage, read_table
 
 #: The filters: few words, repeated words, capitals, symbols, copies.
 FILTERS = "ABCDE"
@@ -25,6 +25,8 @@ COPY = 1 << FILTERS.index("E")
 ORDERS = ["".join(order) for order in permutations(FILTERS)]
 #: A text with more copies is compared with its first one in several tasks.
 COPIES_PER_TASK = 1000
+#: Texts meet the list of repeated hashes in so many parts of each hash.
+HASH_PARTS = 16
 
 
 def text_failures(text: Column, words: Column) -> Column:
@@ -49,7 +51,10 @@ def later_copies(texts: DataFrame) -> DataFrame:
     """
     repeated = texts.groupBy("hash").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     repeated = repeated.select("hash", F.ceil(F.col("rows") / COPIES_PER_TASK).cast("int").alias("tasks"))
-    candidates = texts.join(repeated, "hash")
+    # the list of hashes is short beside the texts, so it is repeated to spread the rows of one hash
+    repeated = repeated.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HASH_PARTS - 1))))
+    spread = texts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(HASH_PARTS)).cast("int"))
+    candidates = cut_lineage(spread.join(repeated, ["hash", "part"]).drop("part"))
     first = candidates.groupBy("hash", "text", "tasks").agg(F.min("doc_id").alias("first_id"))
     first = first.withColumn("task", F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)))
     rows = candidates.withColumn("task", F.pmod(F.xxhash64("doc_id"), F.col("tasks")).cast("int"))
