@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickrank.session import cut_lineage
+
 
 def global_row_number(
     df: DataFrame, bucket: Column, order: Sequence[Column], partition_cols: Sequence[str] = (), name: str = "row_number"
@@ -32,6 +34,16 @@ def global_row_number(
     ).drop("_bucket", "_off", "_r")
 
 
+def number_in_order(df: DataFrame, order: Sequence[Column], partition_cols: Sequence[str] = (), name: str = "row_number") -> DataFrame:
+    """Like `global_row_number`, for orders without a natural bucket: ranges are cut at sampled rows.
+
+    Keys that all start alike, such as URLs, are therefore dealt as evenly as any others.
+    """
+    ranges = df.repartitionByRange(*map(F.col, partition_cols), *order).withColumn("_range", F.spark_partition_id())
+    # the cuts differ from run to run, so the ranges are stored before their rows are counted
+    return global_row_number(cut_lineage(ranges), F.col("_range"), order, partition_cols, name).drop("_range")
+
+
 def minute_bucket(ts: Column) -> Column:
     """Minutes since the epoch: an ordered bucket for timestamps."""
     return F.floor(F.unix_micros(ts.cast("timestamp")) / F.lit(60_000_000)).cast("bigint")
