@@ -25,23 +25,26 @@ def fit_factors(
     """(id, n_ratings, vector) of all users and of all items, by alternating least squares.
 
     Minimises (rating - u * m)**2 + penalty * (|u|**2 + |m|**2), summed over the rows: repeated and changed ratings count
-    each. Rows with a null take no part. Ids must fit an int.
+    each. Rows with a null take no part.
     """
     ensure_checkpoint_dir(ratings.sparkSession)
-    rows = cut_lineage(ratings.select(F.col(user).alias("user"), F.col(item).alias("item"), F.col(rating).cast("float").alias("rating")).dropna())
+    rows = ratings.select(F.col(user).alias("user_id"), F.col(item).alias("item_id"), F.col(rating).cast("float").alias("rating")).dropna()
+    numbers = {}
+    for side in ("user", "item"):
+        # the solver takes ints as ids, so each side is numbered
+        counted = rows.groupBy(F.col(f"{side}_id").alias("id")).agg(F.count(F.lit(1)).alias("n_ratings"))
+        numbers[side] = cut_lineage(number_in_order(counted, [F.col("id")], name=side))
+        rows = rows.join(numbers[side].select(F.col("id").alias(f"{side}_id"), F.col(side).cast("int").alias(side)), f"{side}_id")
+    rows = cut_lineage(rows.select("user", "item", "rating"))
     if rows.isEmpty():
-        none = rows.select(F.col("user").alias("id"), F.lit(0).cast("long").alias("n_ratings"), F.array().cast("array<double>").alias("vector"))
-        return none, none
-    fit = ALS(rank=rank, regParam=penalty, maxIter=rounds, seed=seed, userCol="user", itemCol="item", ratingCol="rating", checkpointInterval=5)
-    model = fit.fit(rows)
-
-    def counted(factors: DataFrame, column: str) -> DataFrame:
-        numbers = rows.groupBy(F.col(column).alias("id")).agg(F.count(F.lit(1)).alias("n_ratings"))
-        return numbers.join(factors.withColumn("id", F.col("id").cast(rows.schema[column].dataType)), "id").select(
-            "id", "n_ratings", F.col("features").cast("array<double>").alias("vector")
-        )
-
-    return counted(model.userFactors, "user"), counted(model.itemFactors, "item")
+        none = (n.select("id", "n_ratings", F.array().cast("array<double>").alias("vector")) for n in numbers.values())
+        return tuple(none)
+    solver = ALS(rank=rank, regParam=penalty, maxIter=rounds, seed=seed, userCol="user", itemCol="item", ratingCol="rating", checkpointInterval=5)
+    model = solver.fit(rows)
+    return tuple(
+        numbers[side].join(factors.withColumnRenamed("id", side), side).select("id", "n_ratings", F.col("features").cast("array<double>").alias("vector"))
+        for side, factors in (("user", model.userFactors), ("item", model.itemFactors))
+    )
 
 
 class Best:

@@ -22,7 +22,8 @@ def best_side(rows, other, side):
 def test_factors_reach_an_optimum_and_predict_held_out_ratings(spark):
     draw = np.random.default_rng(0)
     taste, kind = draw.normal(1, 0.6, (60, 3)), draw.normal(1, 0.6, (40, 3))
-    rows = [(int(u), int(m), float(taste[u] @ kind[m])) for u, m in zip(draw.integers(0, 60, 1800), draw.integers(0, 40, 1800))]
+    taste = dict(zip(range(5 * 10**9, 5 * 10**9 + 60), taste))  # ids beyond an int
+    rows = [(5 * 10**9 + int(u), int(m), float(taste[5 * 10**9 + u] @ kind[m])) for u, m in zip(draw.integers(0, 60, 1800), draw.integers(0, 40, 1800))]
     fitted, held_out = rows[:1500] + rows[:30], rows[1500:]
     users, movies = fit_factors(spark.createDataFrame(fitted + [(1, None, 3.0)], "u long, m long, r double"), "u", "m", "r")
     counts = {r["id"]: r["n_ratings"] for r in users.collect()}
