@@ -11,17 +11,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickrank.operators.metrics import order_bucket
-from clickrank.operators.ranking import global_row_number
+from clickrank.operators.ranking import global_row_number, number_in_order
 
 MISSING_CATEGORY = "-1"
 
-# Dictionaries up to this many rows are joined by broadcast; larger ones by a shuffled join.
-BROADCAST_DICTIONARY_ROWS = 2_000_000
+# The smallest dictionaries are joined by broadcast as long as all of them together fit these bytes; others are shuffled.
+BROADCAST_DICTIONARY_BYTES = 256 << 20
+# What an entry takes in memory besides its key.
+ENTRY_BYTES = 64
 
 
 def fill_missing(df: DataFrame, sparse: Sequence[str], dense: Sequence[str]) -> DataFrame:
@@ -79,21 +81,10 @@ def _long_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ).select("kv.field", "kv.key")
 
 
-def rank_within_field(values: DataFrame, start: int = 0, prefix_len: int = 2) -> DataFrame:
-    """Number distinct (field, key) rows densely from `start` in binary key order, per field.
-
-    A key's character prefix never sorts after the key itself, so prefix buckets
-    are ordered; ids are the bucket offset plus the rank inside the bucket.
-    """
-    v = values.where(F.col("key").isNotNull()).withColumn("_b", F.substring("key", 1, prefix_len))
-    sizes = v.groupBy("field", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("field").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    in_bucket = Window.partitionBy("field", "_b").orderBy("key")
-    ranked = v.withColumn("_r", F.row_number().over(in_bucket))
-    return ranked.join(offsets, ["field", "_b"]).select(
-        "field", "key", (F.col("_off") + F.col("_r") - 1 + F.lit(start)).cast("bigint").alias("id")
-    )
+def rank_within_field(values: DataFrame, start: int = 0) -> DataFrame:
+    """Number distinct (field, key) rows densely from `start` in binary key order, per field."""
+    ranked = number_in_order(values.where(F.col("key").isNotNull()), [F.col("key")], ["field"], "_place")
+    return ranked.select("field", "key", (F.col("_place") - 1 + F.lit(start)).cast("bigint").alias("id"))
 
 
 def label_encode(df: DataFrame, cols: Sequence[str], start: int = 0) -> DataFrame:
@@ -106,25 +97,28 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     return {r["field"]: int(r["n"]) for r in dictionary.groupBy("field").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
-def apply_dictionary(
-    df: DataFrame,
-    dictionary: DataFrame,
-    cols: Sequence[str],
-    default: int | None = None,
-    sizes: Mapping[str, int] | None = None,
-    suffix: str = "",
-) -> DataFrame:
+def broadcast_fields(dictionary: DataFrame) -> set[str]:
+    """Fields whose dictionaries may be sent to all tasks: the smallest ones that fit BROADCAST_DICTIONARY_BYTES together."""
+    size = F.sum(F.octet_length("key") + ENTRY_BYTES)
+    small, left = set(), BROADCAST_DICTIONARY_BYTES
+    for row in dictionary.groupBy("field").agg(size.alias("bytes")).orderBy("bytes").collect():
+        left -= row["bytes"] or 0
+        if left >= 0:
+            small.add(row["field"])
+    return small
+
+
+def apply_dictionary(df: DataFrame, dictionary: DataFrame, cols: Sequence[str], default: int | None = None, suffix: str = "") -> DataFrame:
     """Replace each column by its dictionary id (or add `col+suffix`); misses give `default`.
 
-    Each field is one join. Fields whose dictionary is known to be small are
-    broadcast; the rest use a shuffled join, where adaptive execution splits
+    Each field is one join. Small dictionaries are broadcast; the rest use a shuffled join, where adaptive execution splits
     hot keys.
     """
-    sizes = dict(sizes) if sizes is not None else dictionary_sizes(dictionary)
-    out = df
+    dictionary = dictionary.where(F.col("field").isin(*cols))
+    small, out = broadcast_fields(dictionary), df
     for c in cols:
         d = dictionary.where(F.col("field") == c).select(F.col("key").alias(f"_k_{c}"), F.col("id").alias(f"_id_{c}"))
-        if sizes.get(c, 0) <= BROADCAST_DICTIONARY_ROWS:
+        if c in small:
             d = F.broadcast(d)
         out = out.join(d, out[c].cast("string") == d[f"_k_{c}"], "left").drop(f"_k_{c}")
         idc = F.col(f"_id_{c}") if default is None else F.coalesce(F.col(f"_id_{c}"), F.lit(default).cast("bigint"))

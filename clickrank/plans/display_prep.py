@@ -60,7 +60,7 @@ def prepare_display_log(spark: SparkSession, folder: str):
     dictionary = spark.read.parquet(path)
     bounds = encode.minmax_fit(filled, DENSE)
     sizes = encode.dictionary_sizes(dictionary)
-    rows = encode.apply_dictionary(filled, dictionary, SPARSE, sizes=sizes)
+    rows = encode.apply_dictionary(filled, dictionary, SPARSE)
     rows = encode.minmax_apply(rows, bounds)
     return rows, dictionary, bounds, sizes
 

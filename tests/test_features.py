@@ -25,6 +25,23 @@ def test_label_encode_sorts_as_text_and_numbers_densely(spark):
     assert d == {"-1": 0, "10": 1, "9": 2, "a": 3, "ä": 4}
 
 
+def test_label_encode_deals_keys_with_one_prefix_to_many_ranges(spark):
+    urls = spark.range(5000).selectExpr("concat('https://shop.example/', id) as c", "cast(id % 3 as string) as d")
+    rows = encode.label_encode(urls, ["c", "d"]).collect()
+    for field, keys in (("c", [f"https://shop.example/{i}" for i in range(5000)]), ("d", "012")):
+        assert {r["key"]: r["id"] for r in rows if r["field"] == field} == {k: i for i, k in enumerate(sorted(keys))}
+
+
+def test_dictionaries_are_broadcast_while_they_fit_together(spark, monkeypatch):
+    rows = [("a", "x", 1), ("b", "y" * 50, 1), ("c", "z" * 900, 1)]
+    dictionary = spark.createDataFrame(rows, "field string, key string, id bigint")
+    assert encode.broadcast_fields(dictionary) == {"a", "b", "c"}
+    monkeypatch.setattr(encode, "BROADCAST_DICTIONARY_BYTES", 500)
+    assert encode.broadcast_fields(dictionary) == {"a", "b"}
+    df = spark.createDataFrame([("x", "no", "z" * 900)], "a string, b string, c string")
+    assert [*encode.apply_dictionary(df, dictionary, ["a", "b", "c"], default=0).first()] == [1, 0, 1]
+
+
 def test_apply_dictionary_misses_default(spark):
     d = spark.createDataFrame([("age", "18", 2), ("age", "25", 1)], "field string, key string, id bigint")
     df = spark.createDataFrame([(18,), (56,), (None,)], "age int")
