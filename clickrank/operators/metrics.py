@@ -58,13 +58,14 @@ def roc_auc(
 
     `auc` is null when a group has only one class. Counts are weighted when a
     weight column is given (then n_pos and n_neg are weighted sums cast to long).
+    A row without a score (null or NaN) has no rank, so it fails the job.
     """
     groups = [F.col(g) for g in group_cols]
     y = _c(label).cast("double")
     w = F.lit(1.0) if weight is None else _c(weight).cast("double")
-    base = df.select(*groups, _c(score).cast("double").alias("_s"), y.alias("_y"), w.alias("_w")).where(
-        F.col("_s").isNotNull() & ~F.isnan("_s")
-    )
+    base = df.select(*groups, _c(score).cast("double").alias("_s"), y.alias("_y"), w.alias("_w"))
+    unscored = F.col("_s").isNull() | F.isnan("_s")
+    base = base.withColumn("_s", F.when(unscored, F.raise_error(F.lit("a row to rank has no score"))).otherwise(F.col("_s")))
     per_score = (
         base.withColumn("_b", order_bucket(F.col("_s")))
         .groupBy(*group_cols, "_b", "_s")

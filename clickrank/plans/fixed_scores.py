@@ -11,17 +11,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickrank.functions.crosses import fm_cross
+from clickrank.functions.times import utc_date, utc_hour
 from clickrank.functions.weights import name_hash, name_weight, named_vector, weight_name
 from clickrank.operators import metrics
 from clickrank.session import read_table
 
 
-def fm_three_field_logit(user_id: Column, ts: Column, adgroup_id: Column, dim: int = 4) -> Column:
-    """Second-order FM term over hashed user (64 buckets), hour of day and hashed ad (32 buckets)."""
-    user = name_hash(user_id.cast("string")) % 64
-    hour = F.hour(ts)
-    ad = name_hash(adgroup_id.cast("string")) % 32
-    return fm_cross([named_vector("user", user, dim), named_vector("hour", hour, dim), named_vector("ad", ad, dim)], dim)
+#: Buckets of the three fields of the fixed factorization machine.
+FM_BUCKETS = {"user": 64, "hour": 24, "ad": 32}
+
+
+def with_fm_logit(requests: DataFrame, dim: int = 4) -> DataFrame:
+    """Add `z`: the second-order FM term over hashed user, UTC hour and hashed ad; null where an id is null.
+
+    The vectors of the 120 buckets are computed once and joined.
+    """
+    buckets = {
+        "user": name_hash(F.col("user_id").cast("string")) % FM_BUCKETS["user"],
+        "hour": utc_hour("ts"),
+        "ad": name_hash(F.col("adgroup_id").cast("string")) % FM_BUCKETS["ad"],
+    }
+    rows = requests.select("*", *(bucket.cast("long").alias(f"_{field}") for field, bucket in buckets.items()))
+    for field, size in FM_BUCKETS.items():
+        ids = requests.sparkSession.range(size).select(F.col("id").alias(f"_{field}"), named_vector(field, F.col("id"), dim).alias(f"_{field}_vector"))
+        rows = rows.join(F.broadcast(ids), f"_{field}", "left")
+    return rows.select(*requests.columns, fm_cross([F.col(f"_{field}_vector") for field in FM_BUCKETS], dim).alias("z"))
 
 
 def fixed_linear_logit(pid: Column, adgroup_id: Column, ts: Column) -> Column:
@@ -29,7 +43,7 @@ def fixed_linear_logit(pid: Column, adgroup_id: Column, ts: Column) -> Column:
     return (
         name_weight(weight_name("pid:", pid))
         + name_weight(weight_name("ad:", adgroup_id))
-        + name_weight(weight_name("hour:", F.hour(ts)))
+        + name_weight(weight_name("hour:", utc_hour(ts)))
     )
 
 
@@ -44,16 +58,15 @@ def scored_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 def fm_click_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """AUC, log loss and the score sum of a fixed three-field FM over all ad requests."""
-    req = read_table(spark, folder, "ad_requests").select("user_id", "ts", "adgroup_id", "clk")
-    scored = req.select(
-        fm_three_field_logit(F.col("user_id"), F.col("ts"), F.col("adgroup_id")).alias("z"),
-        F.col("clk").cast("double").alias("y"),
-    )
-    auc = metrics.roc_auc(scored, "y", "z").select("auc")
-    rest = scored.agg(
-        F.avg(metrics.cross_entropy_from_logit(F.col("z"), F.col("y"))).alias("log_loss"),
-        F.sum("z").alias("sum_z"),
-        F.count(F.lit(1)).alias("n_rows"),
+    requests = read_table(spark, folder, "ad_requests").select("user_id", "ts", "adgroup_id", "clk")
+    # few scores are distinct, and both metrics read the counts of each
+    scores = with_fm_logit(requests).groupBy("z", F.col("clk").cast("double").alias("y")).agg(F.count(F.lit(1)).alias("n"))
+    auc = metrics.roc_auc(scores, "y", "z", weight="n").select("auc")
+    z, y, n = F.col("z"), F.col("y"), F.col("n")
+    rest = scores.agg(
+        (F.sum(metrics.cross_entropy_from_logit(z, y) * n) / F.sum("n")).alias("log_loss"),
+        F.sum(z * n).alias("sum_z"),
+        F.sum("n").alias("n_rows"),
     )
     one = F.lit(1).alias("_one")
     return auc.select("*", one).join(rest.select("*", one), "_one").select("auc", "log_loss", "sum_z", "n_rows")
@@ -106,7 +119,7 @@ def evaluate_tasks(spark: SparkSession, folder: str) -> DataFrame:
 
 def sliced_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, AUC and log loss of the fixed click scores per (placement, UTC day)."""
-    s = scored_requests(spark, folder).withColumn("day", F.to_date("ts"))
+    s = scored_requests(spark, folder).withColumn("day", utc_date("ts"))
     auc = metrics.roc_auc(s, "y", "p", group_cols=["pid", "day"]).select("pid", "day", "auc")
     rest = s.groupBy("pid", "day").agg(
         F.count(F.lit(1)).alias("n_rows"),

@@ -18,11 +18,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from clickrank.functions.times import utc_hour
 from clickrank.models import trainer
 from clickrank.models.trainer import ModelSpec, TrainState, View
 from clickrank.operators import metrics
-from clickrank.plans.fixed_scores import fm_three_field_logit
+from clickrank.plans.fixed_scores import with_fm_logit
+from clickrank.session import cut_lineage
+from clickrank.streaming.control import run_one_batch, run_to_end
 
 REQUEST_SCHEMA = "user_id bigint, ts timestamp, adgroup_id bigint, pid string, nonclk int, clk int, conv int"
 
@@ -34,28 +38,40 @@ def request_stream(spark: SparkSession, source: str, max_files: int = 1) -> Data
 
 def score_stream(stream: DataFrame) -> DataFrame:
     """Score each request with the fixed three-field FM; no state, no cross-row work."""
-    z = fm_three_field_logit(F.col("user_id"), F.col("ts"), F.col("adgroup_id"))
-    return stream.select("user_id", "ts", "adgroup_id", "clk", z.alias("z")).withColumn(
+    return with_fm_logit(stream.select("user_id", "ts", "adgroup_id", "clk")).withColumn(
         "prediction", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("z")))
     )
 
 
+def scoring_writer(spark: SparkSession, source: str, out: str) -> DataStreamWriter:
+    """Writes the scores of request files to the Parquet sink `out`/rows, with a checkpoint beside it.
+
+    Started again with the same `out`, it resumes from the checkpoint and adds only new files' rows.
+    """
+    writer = score_stream(request_stream(spark, source)).writeStream.format("parquet")
+    return writer.option("path", os.path.join(out, "rows")).option("checkpointLocation", os.path.join(out, "checkpoint"))
+
+
 def score_requests_stream(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Stream request files through the scorer into a Parquet sink with a checkpoint; return the sink.
+    """Stream request files through the scorer until none is left; return the sink."""
+    run_to_end(scoring_writer(spark, source, out))
+    return spark.read.parquet(os.path.join(out, "rows"))
 
-    Run again with the same `out`, it resumes from the checkpoint and adds only new files' rows.
+
+def scores_across_restart(spark: SparkSession, source: str, out: str) -> DataFrame:
+    """Score request files, stopping once after the first micro-batch, and show that each request was written once.
+
+    One row for each distinct (user_id, ts, adgroup_id, clk): its prediction, its rows in the sink and how many of them
+    were committed before the stop.
     """
-    sink, ckpt = os.path.join(out, "rows"), os.path.join(out, "checkpoint")
-    q = (
-        score_stream(request_stream(spark, source))
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", ckpt)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    return spark.read.parquet(sink)
+    sink, keys = os.path.join(out, "rows"), ["user_id", "ts", "adgroup_id", "clk"]
+    run_one_batch(scoring_writer(spark, source, out))
+    # reading the sink shows the files that its log lists as committed
+    first = cut_lineage(spark.read.parquet(sink).groupBy(*(F.col(c).alias(f"_{c}") for c in keys)).agg(F.count(F.lit(1)).alias("n_first")))
+    run_to_end(scoring_writer(spark, source, out))
+    rows = spark.read.parquet(sink).groupBy(*keys).agg(F.min("prediction").alias("prediction"), F.count(F.lit(1)).alias("n_rows"))
+    joined = rows.join(first, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left")
+    return joined.select(*keys, "prediction", "n_rows", F.coalesce("n_first", F.lit(0)).alias("n_first"))
 
 
 def _fm_spec() -> ModelSpec:
@@ -70,7 +86,7 @@ def _features(df: DataFrame) -> DataFrame:
         F.col("user_id").alias("user_f"),
         F.col("adgroup_id").alias("ad_f"),
         F.xxhash64("pid").alias("pid_f"),
-        F.hour("ts").cast("bigint").alias("hour_f"),
+        utc_hour("ts").cast("bigint").alias("hour_f"),
         F.col("clk").cast("double").alias("clk_d"),
         F.xxhash64("user_id", "ts", "adgroup_id", "pid", "clk", "conv").alias("_key"),
     )
