@@ -35,13 +35,20 @@ def global_row_number(
 
 
 def number_in_order(df: DataFrame, order: Sequence[Column], partition_cols: Sequence[str] = (), name: str = "row_number") -> DataFrame:
-    """Like `global_row_number`, for orders without a natural bucket: ranges are cut at sampled rows.
+    """Like `global_row_number`, for orders without a natural bucket: ranges are cut at sampled rows and sorted.
 
-    Keys that all start alike, such as URLs, are therefore dealt as evenly as any others.
+    Keys that all start alike, such as URLs, are therefore dealt as evenly as any others. The ranges are stored once sorted,
+    as their cuts differ from run to run; a row's number then follows from its place in its range.
     """
-    ranges = df.repartitionByRange(*map(F.col, partition_cols), *order).withColumn("_range", F.spark_partition_id())
-    # the cuts differ from run to run, so the ranges are stored before their rows are counted
-    return global_row_number(cut_lineage(ranges), F.col("_range"), order, partition_cols, name).drop("_range")
+    keys = [*map(F.col, partition_cols), *order]
+    placed = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_place", F.monotonically_increasing_id())
+    placed = cut_lineage(placed.withColumn("_range", F.shiftright("_place", 33)))
+    ranges = placed.groupBy(*partition_cols, "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*partition_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    # no more rows than there are ranges and partitions together
+    numbered = placed.join(F.broadcast(ranges), [*partition_cols, "_range"])
+    return numbered.withColumn(name, F.col("_before") + F.col("_place") - F.col("_first") + 1).select(*df.columns, name)
 
 
 def minute_bucket(ts: Column) -> Column:
