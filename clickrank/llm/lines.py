@@ -17,6 +17,8 @@ from clickrank.session import cut_lineage, read_table
 MIN_SITES = 10
 #: log2 of a sketch's buckets, and the relative error (over three standard deviations) within which sites are recounted.
 SKETCH_BITS, NEAR = 8, 0.25
+#: The occurrences of one line are looked up in so many parts, for which the short list of lines is repeated.
+PARTS = 16
 
 
 def hashed_lines(docs: DataFrame) -> DataFrame:
@@ -32,6 +34,12 @@ def hashed_lines(docs: DataFrame) -> DataFrame:
     return lines.select("row", "doc", "at", F.struct(F.xxhash64("words"), F.crc32("words")).alias("line"), "site")
 
 
+def _listed(lines: DataFrame, listed: DataFrame) -> DataFrame:
+    """The lines that are in the short table `listed`, with its columns."""
+    parts = listed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return lines.withColumn("part", F.pmod(F.xxhash64("row", "at"), F.lit(PARTS)).cast("int")).join(parts, ["line", "part"]).drop("part")
+
+
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """(line, first): hashes of lines on `min_sites` sites or more, and where each occurs first. Null is a site, too."""
     spread = lines.groupBy("line").agg(
@@ -39,7 +47,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame
     )
     spread = cut_lineage(spread.where(F.col("sites") >= min_sites * (1 - NEAR)))
     sure = F.col("sites") > min_sites * (1 + NEAR)
-    exact = lines.join(spread.where(~sure).select("line"), "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("counted"))
+    exact = _listed(lines, spread.where(~sure).select("line")).groupBy("line").agg(F.countDistinct("site").alias("counted"))
     return spread.where(sure).select("line", "first").union(
         spread.join(exact.where(F.col("counted") >= min_sites), "line", "left_semi").select("line", "first")
     )
@@ -55,7 +63,7 @@ def clean_texts(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     Needs columns doc_id, text and source. Null and empty texts stay; rows that repeat in id and text are treated alike.
     """
     lines = cut_lineage(hashed_lines(docs))
-    marked = lines.join(boilerplate_lines(lines, min_sites), "line").where(F.col("first") != F.struct("doc", "row", "at"))
+    marked = _listed(lines, boilerplate_lines(lines, min_sites)).where(F.col("first") != F.struct("doc", "row", "at"))
     places = marked.groupBy("row").agg(F.sort_array(F.collect_set("at")).alias("places"))
     # one byte for each line up to the last that goes, so that each line finds its own in one step
     marks = F.zip_with("places", F.concat(F.array(F.lit(-1)), "places"), lambda at, before: F.concat(F.repeat(F.lit("0"), at - before - 1), F.lit("1")))
