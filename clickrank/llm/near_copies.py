@@ -10,7 +10,7 @@ pairs, and skips work by the relations between sets:
 3. What could still link two groups is found with an index of each set's rarest shingles, which two linked sets must
    share. Lists within one group are skipped as a whole. In the others each set is first compared with a few sets drawn
    for the list, which joins most groups that belong together and closes their lists. What is left is joined in
-   blocks by set size, and pairs whose sizes or positions rule out a link are skipped.
+   blocks by set size, and a set skips the blocks that it can't link to from its position in the list.
 
 Every pair that is not skipped is verified by its shingles, so the groups are exact.
 """
@@ -39,6 +39,8 @@ COUNTED_BYTES = 8 << 20
 MIN_HASHES = 2
 #: So many sets are drawn from each list of the index, to compare the others with before any two of them.
 DRAWN = 16
+#: Sizes of sets in one block of a list differ by this factor at most.
+BLOCK_STEP = 1.06
 
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _RANDOM = np.random.default_rng(5)
@@ -228,12 +230,23 @@ def _with_some_of_list(index: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.select(F.least("doc_id", "doc_id_b").alias("a"), F.greatest("doc_id", "doc_id_b").alias("b")).distinct()
 
 
+def _size_block(size: Column) -> Column:
+    return F.floor(F.log(size) / F.log(F.lit(BLOCK_STEP))).cast("int")
+
+
 def _within_lists(index: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs of documents in different groups that can still link."""
-    rows = _open_lists(index, groups).select("shingle", "sizes", "doc_id", "part", "n", "alone", "left")
-    larger = rows.select("shingle", F.explode(F.array("sizes", F.col("sizes") - 1)).alias("sizes"), *(F.col(c).alias(f"{c}_b") for c in rows.columns[2:]))
+    """All pairs of documents in different groups that can still link.
+
+    Each list lies in blocks of sets of about one size. The further back a shingle stands in a set, the fewer are left to
+    share, and the smaller a larger set must be to link: a set visits only the blocks that its position still allows.
+    """
+    rows = _open_lists(index, groups).select("shingle", "doc_id", "part", "n", "alone", "left")
+    larger = rows.select("shingle", _size_block(F.col("n")).alias("block"), *(F.col(c).alias(f"{c}_b") for c in rows.columns[1:]))
+    # from 7 * left >= 3 * (n + n_b)
+    largest = F.floor(7 * F.col("left") / 3) - F.col("n")
+    visits = rows.where(largest >= F.col("n")).withColumn("block", F.explode(F.sequence(_size_block(F.col("n")), _size_block(largest))))
     once = (F.col("n") < F.col("n_b")) | (F.col("n") == F.col("n_b")) & (F.col("doc_id") < F.col("doc_id_b"))
-    return rows.join(larger, ["shingle", "sizes"]).where(once & _can_link()).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    return visits.join(larger, ["shingle", "block"]).where(once & _can_link()).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
