@@ -17,6 +17,7 @@ Every pair that is not skipped is verified by its shingles, so the groups are ex
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ WORDS = 5
 DOC_BITS, BLOCK_BYTES = 12, 6 << 20
 #: Bytes of text whose shingles are counted by one task.
 COUNTED_BYTES = 8 << 20
+#: A block's shingles are sent to so many ranges at most; larger corpora send them in two steps.
+MOST_RANGES = 4096
 MIN_HASHES = 2
 #: So many sets are drawn from each list of the index, to compare the others with before any two of them.
 DRAWN = 16
@@ -99,19 +102,24 @@ def text_shingles(texts: list[bytes]) -> np.ndarray:
     return np.unique(shingles << np.uint64(DOC_BITS) | text[whole].astype(np.uint64)).astype(np.int64)
 
 
+def range_rows(block: int, shingles: np.ndarray, counts: np.ndarray, places: int) -> list[dict]:
+    """A block's distinct shingles, in order, and their counts: one row for each of `places` ranges that holds any."""
+    width = -(-(1 << (63 - DOC_BITS)) // places)
+    edges = np.flatnonzero(np.diff(shingles // width, prepend=-1, append=places))
+    return [
+        {"place": int(shingles[a]) // width, "block": block, "first": int(a), "items": pack_numbers(shingles[a:b], True), "counts": pack_numbers(counts[a:b])}
+        for a, b in zip(edges, edges[1:])
+    ]
+
+
 def shingle_blocks(docs: DataFrame, places: int) -> DataFrame:
     """Blocks of documents (doc_id, text): one row each with who holds each distinct shingle (`docs` and `ids`), and one
     row with the shingles themselves for each of `places` ranges. Rows of the first kind have a place of their own."""
-    width = -(-(1 << (63 - DOC_BITS)) // places)
 
     def rows(block: int, ids: list[int], texts: list[bytes]) -> pa.RecordBatch:
         held = text_shingles(texts)
         shingles, counts = np.unique(held >> DOC_BITS, return_counts=True)
-        edges = np.flatnonzero(np.diff(shingles // width, prepend=-1, append=places))
-        out = [
-            {"place": int(shingles[a]) // width, "block": block, "first": int(a), "items": pack_numbers(shingles[a:b], True), "counts": pack_numbers(counts[a:b])}
-            for a, b in zip(edges, edges[1:])
-        ]
+        out = range_rows(block, shingles, counts, places)
         out.append({"place": -1 - block, "block": block, "counts": pack_numbers(counts), "docs": pack_numbers(held & ((1 << DOC_BITS) - 1)), "ids": ids})
         return pa.RecordBatch.from_pylist(out, schema)
 
@@ -153,16 +161,72 @@ def shared_shingles(counted: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["block", "first", "at", "items", "counts"]).assign(docs=None, ids=None)
 
 
+def gathered_slices(slices: pd.DataFrame, places: int) -> pd.DataFrame:
+    """One block made of the slices that several blocks have in one range, in rows like those of shingle_blocks.
+
+    The blocks take the part of documents: `docs` and `ids` say who holds each shingle, and where each slice starts.
+    """
+    block, items = int(slices["place"].iloc[0]), [unpack_numbers(x, True) for x in slices["items"]]
+    names, place = np.unique(np.concatenate(items), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([unpack_numbers(x) for x in slices["counts"]]), len(names)).astype(np.int64)
+    order = np.argsort(place, kind="stable")
+    holders = np.repeat(np.arange(len(items)), [len(x) for x in items])[order]
+    rows = range_rows(block, names, counts, places)
+    rows.append({"place": -1 - block, "block": block, "counts": pack_numbers(np.bincount(place)), "docs": pack_numbers(holders), "ids": [*slices["block"], *slices["first"]]})
+    table = pd.DataFrame(rows, columns=["place", "block", "first", "at", "items", "counts", "docs", "ids"]).astype(object)
+    return table.where(table.notna(), None)
+
+
+def _totals(size: int, shared: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """How many documents hold each of a block's shingles, and the names of those that several hold."""
+    total, names = np.ones(size, np.int64), np.zeros(size, np.int64)
+    for first, at, items, held in zip(shared["first"].astype(int), shared["at"], shared["items"], shared["counts"]):
+        at = unpack_numbers(at, True) + int(first)
+        total[at], names[at] = unpack_numbers(held), unpack_numbers(items, True)
+    return total, names
+
+
+def scattered_answers(gathered: pd.DataFrame) -> pd.DataFrame:
+    """The answers of shared_shingles for a gathered block, given back to each of the blocks that it was made of."""
+    own, out = gathered["docs"].notna(), []
+    made = gathered[own].iloc[0]
+    counts, holders, (blocks, firsts) = unpack_numbers(made["counts"]), unpack_numbers(made["docs"]), np.reshape(made["ids"], (2, -1))
+    total, names = _totals(len(counts), gathered[~own])
+    order = np.argsort(holders, kind="stable")
+    slices = np.split(np.repeat(np.arange(len(counts)), counts)[order], np.cumsum(np.bincount(holders))[:-1])
+    for block, first, item in zip(blocks, firsts, slices):
+        shared = np.flatnonzero(total[item] > 1)
+        if len(shared):
+            out.append((block, first, pack_numbers(shared, True), pack_numbers(names[item[shared]], True), pack_numbers(total[item[shared]])))
+    return pd.DataFrame(out, columns=["block", "first", "at", "items", "counts"]).assign(docs=None, ids=None)
+
+
+def counted_blocks(docs: DataFrame, size: int) -> DataFrame:
+    """For each block of documents (`size` bytes in all) who holds its shingles, and which of them several documents hold.
+
+    With blocks and ranges both growing with the corpus, a row for each block and range would make their number grow with
+    its square. Where there are many ranges, blocks are therefore cut into the square root of their number only. The
+    slices of as many blocks are gathered into one, which is cut into the final ranges, and the answers go back likewise.
+    """
+    places = size // COUNTED_BYTES + 1
+    if places <= MOST_RANGES:
+        return shingle_blocks(docs, places).groupBy("place").applyInPandas(shared_shingles, _ROWS)
+    wide = math.isqrt(places) + 1
+    parts = size // (BLOCK_BYTES * wide) + 1
+    blocks = cut_lineage(shingle_blocks(docs, wide))
+    slices = blocks.where("place >= 0").withColumn("place", F.col("place") * parts + F.pmod(F.xxhash64("block"), F.lit(parts)))
+    gathered = slices.groupBy("place").applyInPandas(lambda rows: gathered_slices(rows, places), f"place long, {_ROWS}")
+    answers = gathered.groupBy("place").applyInPandas(shared_shingles, _ROWS).groupBy("block").applyInPandas(scattered_answers, _ROWS)
+    return answers.union(blocks.where("place < 0").drop("place"))
+
+
 def comparable_sets(block: pd.DataFrame) -> pd.DataFrame:
     """The set size of each document of a block and, where three quarters of its shingles are shared, those, rarest first."""
     out, own = [], block["docs"].notna()
     blocks, shared = block[own], block[~own]
     for counts, docs, ids in zip(blocks["counts"], blocks["docs"], blocks["ids"]):
         counts, docs, ids = unpack_numbers(counts), unpack_numbers(docs), np.asarray(ids, np.int64)
-        total, names = np.ones(len(counts), np.int64), np.zeros(len(counts), np.int64)
-        for first, at, items, held in zip(shared["first"].astype(int), shared["at"], shared["items"], shared["counts"]):
-            at = unpack_numbers(at, True) + int(first)
-            total[at], names[at] = unpack_numbers(held), unpack_numbers(items, True)
+        total, names = _totals(len(counts), shared)
         size = np.bincount(docs, minlength=len(ids))
         item = np.repeat(np.arange(len(counts)), counts)
         many = total[item] > 1
@@ -259,9 +323,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     nobody = F.lit((1 << 63) - 1)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), nobody).alias("doc_id"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = shingle_blocks(docs, size // COUNTED_BYTES + 1)
-    answers = blocks.groupBy("place").applyInPandas(shared_shingles, _ROWS)
-    compared = cut_lineage(answers.groupBy("block").applyInPandas(comparable_sets, _SETS))
+    compared = cut_lineage(counted_blocks(docs, size).groupBy("block").applyInPandas(comparable_sets, _SETS))
 
     sets = compared.where("shingles is not null")
     whole = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))

@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 
+from clickrank.llm import near_copies
 from clickrank.llm.components import connected_components
 from clickrank.llm.near_copies import keep_one_of_each, pack_numbers, similar_groups, unpack_numbers
 
@@ -24,7 +25,7 @@ def by_brute_force(texts):
     return [(i, len(s), label[i]) for i, s in enumerate(sets)]
 
 
-def test_groups_equal_those_of_all_pairs(corpus, prose):
+def texts_with_copies(prose):
     draw, texts = random.Random(1), [None, "", " \t\n", "One two", "one TWO", "one", "Ä b", "ä b", "a b c d e", "A b\x0bc d  e", "a b c d", prose(30000)]
     passage = prose(60)
     for _ in range(12):
@@ -33,10 +34,24 @@ def test_groups_equal_those_of_all_pairs(corpus, prose):
             copy = [w if draw.random() > draw.choice([0, 0.01, 0.03, 0.06]) else "new" + str(draw.random()) for w in words]
             texts += [" ".join(copy), " ".join(copy) + " " + passage]
     texts += [texts[-1]] * 40 + [passage + " " + w for w in "abcdefgh"]
+    return texts
+
+
+def test_groups_equal_those_of_all_pairs(corpus, prose):
+    texts = texts_with_copies(prose)
     found = similar_groups(corpus(texts)).collect()
     assert sorted(map(tuple, found)) == by_brute_force(texts)
 
 
+def test_shingles_counted_in_two_steps(corpus, prose, monkeypatch):
+    monkeypatch.setattr(near_copies, "MOST_RANGES", 4)
+    monkeypatch.setattr(near_copies, "COUNTED_BYTES", 5000)
+    monkeypatch.setattr(near_copies, "BLOCK_BYTES", 10000)
+    texts = texts_with_copies(prose)
+    found = similar_groups(corpus(texts).repartition(7)).collect()
+    assert sorted(map(tuple, found)) == by_brute_force(texts)
+
+
 def test_one_of_each_group_stays_with_its_columns(corpus, prose):
     texts = [prose(50)] * 3 + [prose(50), None, ""]
     docs = corpus(texts)
