@@ -1,12 +1,10 @@
 """Approximate nearest neighbours by cosine, with a hierarchical navigable small-world graph for each shard.
 
-Vectors are dealt into shards of about SHARD_ROWS. In a shard each vector links to near and mutually distant ones among
-those before it, which link back, so early vectors get the long links and late ones the short. A few vectors also appear
-in sparser layers above. The graph is stored as flat arrays: for each layer its members and their padded neighbour
-lists. Queries meet every shard in blocks; each descends from the top layer and keeps a beam in the lowest one. The
-shards' results are merged by score.
-
-The candidates for a vector's links are all vectors before it, by blockwise products, instead of a graph search.
+Vectors are dealt into shards of about SHARD_VALUES numbers. In a shard each vector searches the graph of those before it
+and links to near and mutually distant ones, which link back, so early vectors get the long links and late ones the
+short. A few vectors also appear in sparser layers above. The graph is stored as flat arrays: for each layer its members
+and their padded neighbour lists. Queries meet every shard in large groups; each descends from the top layer and keeps a
+beam in the lowest one. The shards' results are merged by score.
 """
 
 from __future__ import annotations
@@ -18,10 +16,12 @@ from pyspark.sql import functions as F
 
 from clickrank.session import cut_lineage, read_table
 
-SHARD_ROWS = 4096
-QUERY_ROWS = 1024
+#: Numbers in the vectors of one shard, and in those of one group of queries: 16,384 vectors of 64.
+SHARD_VALUES = 1 << 20
+#: So many vectors are searched for, or added to a graph, at once.
+TOGETHER = 1024
 #: Links of a vector in upper layers (twice as many in the lowest), candidates for them, and the width of the beam.
-LINKS, CANDIDATES, BEAM = 16, 64, 96
+LINKS, CANDIDATES, BEAM = 16, 64, 128
 
 _GRAPH = "width int, shard long, ids array<long>, vectors array<double>, links array<int>, sizes array<int>"
 
@@ -31,7 +31,7 @@ def _diverse(vectors: np.ndarray, near: np.ndarray, score: np.ndarray, most: int
 
     Rows with room left also take the nearest of the rest.
     """
-    between = np.einsum("icd,ijd->icj", vectors[near], vectors[near])
+    between = vectors[near] @ vectors[near].transpose(0, 2, 1)
     chosen = np.zeros(near.shape, bool)
     for i in range(near.shape[1]):
         closer = (chosen & (between[:, i] >= score[:, i, None])).any(axis=1)
@@ -40,39 +40,71 @@ def _diverse(vectors: np.ndarray, near: np.ndarray, score: np.ndarray, most: int
     return np.take_along_axis(near, rank, axis=1)
 
 
-def _layer_links(vectors: np.ndarray, most: int) -> np.ndarray:
-    """Neighbour lists, padded with -1, of one layer whose vectors come in order of insertion."""
-    n, heads, tails, scores = len(vectors), [], [], []
-    for low in range(0, n, 256):
-        high = min(low + 256, n)
-        score = vectors[low:high] @ vectors[:high].T
-        score[np.arange(high)[None, :] >= np.arange(low, high)[:, None]] = -np.inf
-        width = min(CANDIDATES, high)
-        near = np.argpartition(-score, width - 1, axis=1)[:, :width]
-        near = np.take_along_axis(near, np.argsort(-np.take_along_axis(score, near, 1), axis=1, kind="stable"), 1)
-        score = np.take_along_axis(score, near, 1)
-        picked = _diverse(vectors, np.where(np.isfinite(score), near, -1), score, LINKS)
-        rows, columns = np.nonzero(picked >= 0)
-        heads.append(rows + low)
-        tails.append(picked[rows, columns])
-    head, tail = np.concatenate(heads), np.concatenate(tails)
-    head, tail = np.append(head, tail), np.append(tail, head)
-    scores = np.einsum("id,id->i", vectors[head], vectors[tail])
-    order = np.lexsort((-scores, head))
-    head, tail, scores = head[order], tail[order], scores[order]
+def _nearest_first(near: np.ndarray, score: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's `most` best candidates by score, best first; -1 where the score is not finite."""
+    order = np.argsort(-score, axis=1, kind="stable")[:, :most]
+    score = np.take_along_axis(score, order, 1)
+    return np.where(np.isfinite(score), np.take_along_axis(near, order, 1), -1), score
+
+
+def _link_back(unit: np.ndarray, links: np.ndarray, head: np.ndarray, tail: np.ndarray) -> None:
+    """Add `tail` to the neighbours of `head`, both places in `unit`. Full lists keep the diverse ones."""
+    most = links.shape[1]
+    order = np.lexsort((-np.einsum("id,id->i", unit[head], unit[tail]), head))
+    head, tail = head[order], tail[order]
     place = np.arange(len(head)) - np.searchsorted(head, head)
-    links = np.full((n, most), -1, np.int32)
-    fits = place < most
-    links[head[fits], place[fits]] = tail[fits]
-    crowded = np.unique(head[~fits])
-    for low in range(0, len(crowded), 256):
-        rows = crowded[low : low + 256]
-        near, score = np.full((len(rows), 4 * most), -1), np.full((len(rows), 4 * most), -np.inf, np.float32)
-        own = np.isin(head, rows) & (place < 4 * most)
-        at = np.searchsorted(rows, head[own])
-        near[at, place[own]], score[at, place[own]] = tail[own], scores[own]
-        links[rows] = _diverse(vectors, near, score, most)
-    return links
+    head, tail, place = head[place < most], tail[place < most], place[place < most]
+    targets, row = np.unique(head, return_inverse=True)
+    for low in range(0, len(targets), TOGETHER):
+        rows, own = targets[low : low + TOGETHER], slice(*np.searchsorted(row, [low, low + TOGETHER]))
+        new = np.full((len(rows), place[own].max() + 1), -1)
+        new[row[own] - low, place[own]] = tail[own]
+        near = np.hstack([links[rows], new])
+        score = np.where(near >= 0, np.einsum("id,ijd->ij", unit[rows], unit[near]), -np.inf)
+        near, score = _nearest_first(near, score, near.shape[1])
+        full = near[:, most] >= 0
+        links[rows[~full]] = near[~full, :most]
+        links[rows[full]] = _diverse(unit, near[full], score[full], most)
+
+
+def _insert(unit: np.ndarray, links: np.ndarray, low: int, high: int, upper: list[np.ndarray]) -> None:
+    """Link the vectors from `low` to `high` to near ones before them, which a search of the graph so far finds.
+
+    The vectors of one call, which the graph doesn't hold yet, are compared with each other.
+    """
+    added, rows = unit[low:high], np.arange(low, high)
+    near, score = np.broadcast_to(rows, (len(rows), len(rows))), np.where(rows[None, :] < rows[:, None], added @ added.T, -np.inf)
+    if low:
+        found = search_graph(unit[:low], [links[:low], *upper], added, CANDIDATES)
+        value = np.where(found >= 0, np.einsum("id,ijd->ij", added, unit[found]), -np.inf)
+        near, score = np.hstack([found, near]), np.hstack([value, score])
+    picked = _diverse(unit, *_nearest_first(near, score, CANDIDATES), LINKS)
+    links[low:high, : picked.shape[1]] = picked
+    row, column = np.nonzero(picked >= 0)
+    if len(row):
+        _link_back(unit, links, picked[row, column], row + low)
+
+
+def graph_layers(unit: np.ndarray) -> list[np.ndarray]:
+    """Neighbour lists, padded with -1, of every layer over vectors of length 1, the lowest first.
+
+    The k-th layer holds the first n / LINKS**k vectors. Each starts as a copy of the one above it.
+    """
+    sizes = [len(unit)]
+    while sizes[-1] > LINKS:
+        sizes.append(-(-sizes[-1] // LINKS))
+    layers = []
+    for size in reversed(sizes):
+        links = np.full((size, LINKS * (2 if size == len(unit) else 1)), -1, np.int32)
+        low = len(layers[0]) if layers else 0
+        if layers:
+            links[:low, :LINKS] = layers[0]
+        while low < size:
+            high = min(size, low + min(TOGETHER, max(low, LINKS)))
+            _insert(unit, links, low, high, layers)
+            low = high
+        layers.insert(0, links)
+    return layers
 
 
 def build_graph(rows: pd.DataFrame) -> pd.DataFrame:
@@ -80,12 +112,8 @@ def build_graph(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("vec_id", ignore_index=True).sample(frac=1, random_state=0)
     vectors = np.stack(rows["vector"].to_numpy()).astype(np.float64)
     unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
-    # the k-th layer holds the first n / LINKS**k vectors of the random order
-    sizes = [len(rows)]
-    while sizes[-1] > LINKS:
-        sizes.append(-(-sizes[-1] // LINKS))
-    links = [_layer_links(unit[:size], LINKS * (1 if layer else 2)) for layer, size in enumerate(sizes)]
-    flat = np.concatenate([x.ravel() for x in links])
+    links = graph_layers(unit)
+    sizes, flat = [len(x) for x in links], np.concatenate([x.ravel() for x in links])
     arrays = {"ids": rows["vec_id"].to_numpy(), "vectors": vectors.ravel(), "links": flat, "sizes": np.array(sizes, np.int32)}
     return pd.DataFrame({**{c: rows[c].iloc[:1].to_numpy() for c in ("width", "shard")}, **{c: [a] for c, a in arrays.items()}})
 
@@ -149,7 +177,8 @@ def search_shard(queries: pd.DataFrame, graph: pd.DataFrame, k: int) -> pd.DataF
         at += size * most
     asked = np.stack(queries["vector"].to_numpy()).astype(np.float64)
     lengths = np.sqrt((asked * asked).sum(axis=1))
-    found = search_graph(unit, layers, (asked / lengths[:, None]).astype(np.float32))[:, : 4 * k + 1]
+    towards = (asked / lengths[:, None]).astype(np.float32)
+    found = np.vstack([search_graph(unit, layers, towards[i : i + TOGETHER])[:, : 4 * k + 1] for i in range(0, len(asked), TOGETHER)])
     rows, places = np.nonzero(found >= 0)
     near = found[rows, places]
     score = (asked[rows] * vectors[near]).sum(axis=1) / (lengths[rows] * norms[near])
@@ -181,7 +210,8 @@ def nearest(table: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     Only vectors of one width are compared. An empty table or one without queries gives an empty result.
     """
     rows = cut_lineage(usable_vectors(table, k))
-    shards, blocks = rows.count() // SHARD_ROWS + 1, rows.where(is_query).count() // QUERY_ROWS + 1
+    values = rows.agg(F.sum("width").alias("all"), F.sum(F.when(is_query, F.col("width"))).alias("asked")).first()
+    shards, blocks = ((n or 0) // SHARD_VALUES + 1 for n in values)
     indexed = rows.where(F.col("copy") <= k + 1).withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
     graphs = cut_lineage(indexed.groupBy("width", "shard").applyInPandas(build_graph, _GRAPH))
     asked = rows.where(is_query).withColumn("block", F.pmod(F.xxhash64("vec_id", F.lit("block")), F.lit(blocks)))

@@ -1,8 +1,10 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from clickrank.llm import neighbours
 from clickrank.llm.neighbours import nearest
 
 SCHEMA = "vec_id long, vector array<float>"
@@ -15,7 +17,9 @@ def exact(vectors, query, k):
     return sorted(score.items(), key=lambda x: (-x[1], x[0]))[:k]
 
 
-def test_recall_against_all_vectors(spark):
+@pytest.mark.parametrize("shard_values", [neighbours.SHARD_VALUES, 24 * 1000])
+def test_recall_against_all_vectors(spark, monkeypatch, shard_values):
+    monkeypatch.setattr(neighbours, "SHARD_VALUES", shard_values)
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(12, 24))
     vectors = {i: (centres[i % 12] * 0.8 + draw.normal(size=24)).tolist() for i in range(5000)}
