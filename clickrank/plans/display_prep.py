@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickrank.functions.weights import name_weight, weight_name
 from clickrank.operators import encode
+from clickrank.operators.buckets import apply_buckets, fit_buckets
 from clickrank.operators.metrics import cross_entropy_from_logit
 from clickrank.operators.ranking import global_row_number, minute_bucket
 from clickrank.plans.display_features import DENSE, SPARSE, impressions
@@ -47,6 +48,14 @@ def minmax_scale_job(spark: SparkSession, folder: str) -> DataFrame:
     return encode.minmax_apply(dl, bounds).select("impression_id", *DENSE)
 
 
+def discretize_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts as up to ten buckets by rank, one row per impression; the bounds are stored so that later rows are encoded alike."""
+    counts = impressions(spark, folder, ["label", *DENSE])
+    path = os.path.join(output_folder(spark, "buckets"), "bounds")
+    fit_buckets(counts, DENSE).write.parquet(path)
+    return apply_buckets(counts, spark.read.parquet(path), DENSE)
+
+
 def prepare_display_log(spark: SparkSession, folder: str):
     """Filled, label-encoded and min-max scaled log rows (repeats kept), with the fitted encoders.
 
