@@ -84,6 +84,8 @@ def search_block(best: Best, users: np.ndarray, seen: list[list[int] | None], it
     for start in range(0, len(items), step):
         # rounding may lift a product above the bound, so it gets some room
         rows = np.flatnonzero(reach * lengths[start] * (1 + 1e-9) >= best.scores[:, -1])
+        if not len(rows):
+            break
         scores = np.full((len(users), len(items[start : start + step])), -np.inf)
         scores[rows] = users[rows] @ vectors[start : start + step].T
         known = slice(*np.searchsorted(seen_places, [start, start + step]))

@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clickrank.operators import factors
 from clickrank.operators.factors import best_unrated, fit_factors
 
 
@@ -54,3 +55,11 @@ def test_best_unrated_items_equal_those_of_all_pairs(spark, block):
         best = sorted((-(users[u] @ items[i]), i) for i in range(60) if (u, i) not in rated)[:10]
         expected += [(u, rank, i, -s) for rank, (s, i) in enumerate(best, 1)]
     assert [tuple(r) for r in found] == expected
+
+
+def test_search_ends_when_no_user_can_find_better_items(monkeypatch):
+    monkeypatch.setattr(factors, "SCORES", 2)
+    lengths = np.array([4.0, 3.0, 2.0, 1.0])
+    best = factors.Best([[]], [[]], 1)
+    factors.search_block(best, np.array([[1.0]]), [None], np.arange(4), lengths[:, None])
+    assert best.items.tolist() == [[0]] and best.scores.tolist() == [[4.0]]
