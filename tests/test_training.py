@@ -119,3 +119,25 @@ def test_history_is_summarised_by_its_attention(spark, data_dir):
     assert np.allclose(ctx.outputs["interest"], np.einsum("nt,ntd->nd", ctx.outputs["attention"], ctx.views["h:c"].v))
     rows = attention_pool(spark, data_dir).collect()
     assert rows and all(len(r["interest"]) == 16 and any(r["interest"]) == any(r["attention"]) for r in rows)
+
+
+def test_several_shards_learn_together_and_resume(spark, monkeypatch):
+    monkeypatch.setattr(trainer, "ROWS_PER_SHARD", 800)
+    df = _planted(spark)
+    views = [View("e:a", "a", "a", 4), View("e:b", "b", "b", 4), View("l:a", "a", "lin:a", 1), View("l:b", "b", "lin:b", 1)]
+    spec = ModelSpec("deepfm", views, dense=["x"], labels=["label"], hp={"fields": ["a", "b"], "hidden": (16,)}, lr=0.01)
+    first = trainer.train(spec, df.where("a < 15"), ["k"], 3)
+    assert first.params.groupBy("table", "id", "d").count().where("count > 1").isEmpty()
+    state = trainer.train(spec, df.where("a > 4"), ["k"], 3, state=first)
+    assert state.params.select("table", "id", "d").distinct().count() == state.params.count() == 40 * 5
+    old = {(r.table, r.id, r.d): r.w for r in first.params.where("table = 'a' and id < 5").collect()}
+    assert old and old == {(r.table, r.id, r.d): r.w for r in state.params.where("table = 'a' and id < 5").collect()}
+    scored = trainer.score(spec, state, df, ["k"], ["k", "label"], ["prediction"])
+    best = metrics.roc_auc(df, "label", "z").collect()[0]["auc"]
+    assert metrics.roc_auc(scored, "label", "prediction").collect()[0]["auc"] > best - 0.03
+
+
+def test_repeated_members_of_an_axis_share_their_gradient():
+    x = A.param(np.arange(12.0).reshape(2, 3, 2))
+    A.backward(A.tsum(x[:, np.array([0, 0, 2]), :] * np.array([[[1.0], [2.0], [4.0]]])))
+    assert x.g.tolist() == [[[3.0, 3.0], [0.0, 0.0], [4.0, 4.0]]] * 2
