@@ -25,7 +25,7 @@ from clickrank.models import trainer
 from clickrank.models.trainer import ModelSpec, TrainState, View
 from clickrank.operators import metrics
 from clickrank.plans.fixed_scores import with_fm_logit
-from clickrank.session import cut_lineage
+from clickrank.session import cut_lineage, store
 from clickrank.streaming.control import run_one_batch, run_to_end
 
 REQUEST_SCHEMA = "user_id bigint, ts timestamp, adgroup_id bigint, pid string, nonclk int, clk int, conv int"
@@ -126,7 +126,7 @@ class VersionedTrainer:
             return
         if state is None:
             state = TrainState(trainer.empty_params(spark), {"params": {}, "step": 0.0}, 0)
-        scored = trainer.score(self.spec, state, ex, ["_key"], ["_key", "clk_d"], ["prediction"])
+        scored = store(trainer.score(self.spec, state, ex, ["_key"], ["_key", "clk_d"], ["prediction"]), "batch-scores")
         ll = metrics.log_loss(scored, "clk_d", prediction="prediction").collect()[0]["log_loss"]
         auc = metrics.roc_auc(scored, "clk_d", "prediction").collect()[0]["auc"]
         new_state = trainer.train(self.spec, ex, ["_key"], 1, state=state)

@@ -78,6 +78,23 @@ def test_scoring_groups_do_not_grow_with_the_input(spark, monkeypatch):
     assert len(rows) == 3000 and max(r["prediction"] for r in rows) < 200
 
 
+def test_scoring_joins_no_row_for_each_weight(spark, capsys):
+    df = _planted(spark, 200).withColumn("far", F.when(F.col("k") > 0, F.col("k") + 2**60))
+    views = [View("e:a", "a", "a", 4), View("l:a", "a", "lin:a", 1)]
+    spec = ModelSpec("deepfm", views, labels=["label"], hp={"fields": ["a"], "hidden": ()})
+    state = trainer.train(spec, df.where("a < 15"), ["k"], 1)
+    scored = trainer.score(spec, state, df, ["k"], ["far", "a"], ["prediction"])
+    scored.explain()
+    assert "Join" not in capsys.readouterr().out
+    # passed values stay exact, and ids that were never trained have their initial weights
+    rows = scored.collect()
+    assert sorted(r["far"] or 0 for r in rows) == [0, *range(2**60 + 1, 2**60 + 200)]
+    w = {r["table"]: r["w"] for r in state.params.where("id = 3 and d = 0").collect()}
+    bias = state.dense["params"]["out.bias"]["w"][0]
+    for a, z in ((3, w["lin:a"] + bias), (17, bias)):
+        assert [r["prediction"] for r in rows if r["a"] == a] == pytest.approx([1 / (1 + np.exp(-z))] * df.where(F.col("a") == a).count())
+
+
 def test_every_family_runs_forward_on_a_tiny_batch():
     from clickrank.models.families import FAMILIES
 
