@@ -95,6 +95,33 @@ def test_scoring_joins_no_row_for_each_weight(spark, capsys):
         assert [r["prediction"] for r in rows if r["a"] == a] == pytest.approx([1 / (1 + np.exp(-z))] * df.where(F.col("a") == a).count())
 
 
+def test_pairs_equal_their_plain_products():
+    rng = np.random.default_rng(6)
+    x, up = rng.normal(size=(3, 5, 2)), rng.normal(size=(3, 10, 2))
+    i, j = np.triu_indices(5, 1)
+    plain, fast, dots = A.param(x), A.param(x), A.param(x)
+    expected = plain[:, i, :] * plain[:, j, :]
+    A.backward(A.tsum(expected * up))
+    A.backward(A.tsum(A.pair_products(fast) * up))
+    assert np.allclose(A.pair_products(fast).v, expected.v) and np.allclose(plain.g, fast.g)
+    assert np.allclose(A.pair_dots(dots).v, expected.v.sum(-1))
+    A.backward(A.tsum(A.pair_dots(dots) * up[..., 0]))
+    plain = A.param(x)
+    A.backward(A.tsum(A.tsum(plain[:, i, :] * plain[:, j, :], axis=-1) * up[..., 0]))
+    assert np.allclose(plain.g, dots.g)
+
+
+def test_normalised_values_have_exact_gradients():
+    rng = np.random.default_rng(7)
+    x, up = rng.normal(size=(4, 3, 2)), rng.normal(size=(4, 3, 2))
+    leaf = A.param(x)
+    A.backward(A.tsum(A.normalize(leaf, 1e-3)[0] * up))
+    step = np.zeros_like(x)
+    step[1, 2, 0] = 1e-6
+    ends = [(A.normalize(A.param(x + sign * step), 1e-3)[0].v * up).sum() for sign in (1, -1)]
+    assert leaf.g[1, 2, 0] == pytest.approx((ends[0] - ends[1]) / 2e-6, rel=1e-4)
+
+
 def test_every_family_runs_forward_on_a_tiny_batch():
     from clickrank.models.families import FAMILIES
 
