@@ -12,7 +12,7 @@ from clickrank.operators.lookup import map_list_ids
 from clickrank.plans.display_features import DENSE, SPARSE, hash_bucket
 from clickrank.plans.display_prep import is_test
 from clickrank.plans.small_tables import census_label_rules
-from clickrank.session import read_table
+from clickrank.session import read_table, store
 
 EPOCHS = 10
 
@@ -41,6 +41,7 @@ def criteo_hashed_deepfm_ctr(spark: SparkSession, folder: str) -> DataFrame:
     dl = dl.withColumns({c: hash_bucket(F.col(c), 1000).cast("bigint") for c in SPARSE}).withColumn(
         "label", F.col("label").cast("double")
     )
+    dl = store(dl, "hashed-examples")
     flag = is_test(F.col("impression_id"))
     spec = ModelSpec("deepfm", _views(SPARSE, 4), dense=DENSE, labels=["label"], hp={"fields": SPARSE})
     state = trainer.train(spec, dl.where(~flag), ["impression_id"], EPOCHS)
@@ -69,7 +70,7 @@ def _regression(spark, df, views, fields, pooled=(), extra_cols=()):
     spec = ModelSpec(
         "deepfm", views, dense=[], labels=["rating_d"], tasks=["regression"], hp={"fields": fields, "pooled": list(pooled)}
     )
-    tr, te = _rating_split(df)
+    tr, te = _rating_split(store(df, "rating-examples"))
     keys = [*RAW_KEY, "rating"]
     state = trainer.train(spec, tr, keys, EPOCHS)
     out = trainer.score(spec, state, te, keys, keys, ["prediction"])
@@ -124,7 +125,7 @@ def avazu_flen_ctr(spark: SparkSession, folder: str) -> DataFrame:
     day, hour = encode.time_parts(F.col("hour"))
     m = m.withColumn("day", day).withColumn("hour_of_day", hour).withColumn("click", F.col("click").cast("double"))
     fields = AVAZU_USER + AVAZU_CONTEXT + AVAZU_ITEM
-    m = _encode_by_sorted_string(m, fields)
+    m = store(_encode_by_sorted_string(m, fields), "mobile-examples")
     flag = is_test(F.col("id"))
     spec = ModelSpec(
         "flen", _views(fields, 16), dense=[], labels=["click"],
@@ -154,7 +155,7 @@ def census_examples(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _census_task(spark, folder, family, hp) -> DataFrame:
-    c = census_examples(spark, folder)
+    c = store(census_examples(spark, folder), "census-examples")
     flag = is_test(F.col("row_id"))
     hp = dict(hp, fields=CENSUS_CATEGORICAL)
     spec = ModelSpec(
