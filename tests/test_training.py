@@ -185,3 +185,17 @@ def test_repeated_members_of_an_axis_share_their_gradient():
     x = A.param(np.arange(12.0).reshape(2, 3, 2))
     A.backward(A.tsum(x[:, np.array([0, 0, 2]), :] * np.array([[[1.0], [2.0], [4.0]]])))
     assert x.g.tolist() == [[[3.0, 3.0], [0.0, 0.0], [4.0, 4.0]]] * 2
+
+
+def test_fields_are_looked_up_as_one_value():
+    views = [View(p + c, c, t + c, d) for p, t, d in (("e:", "", 3), ("l:", "lin:", 1)) for c in ("b", "a")]
+    spec = ModelSpec("deepfm", views)
+    layout = trainer._Layout(spec)
+    ids = {"a": np.array([5, 7]), "b": np.array([1, 1])}
+    ex = trainer._index_columns(layout, ids, np.float64)
+    w = np.random.default_rng(2).normal(size=(len(ex["ids"]), layout.width))
+    ctx = Ctx({}, 1, True, 2)
+    trainer._look_up(spec, layout, ex, np.arange(2), w, ctx)
+    together = ctx.fields(["e:b", "e:a"])
+    assert not together.parents and np.array_equal(together.v[:, 1], ctx.emb("e:a").v)
+    assert np.array_equal(together.v[0, 0], together.v[1, 0]) and not np.array_equal(together.v[0, 1], together.v[1, 1])
