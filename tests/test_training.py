@@ -199,3 +199,26 @@ def test_fields_are_looked_up_as_one_value():
     together = ctx.fields(["e:b", "e:a"])
     assert not together.parents and np.array_equal(together.v[:, 1], ctx.emb("e:a").v)
     assert np.array_equal(together.v[0, 0], together.v[1, 0]) and not np.array_equal(together.v[0, 1], together.v[1, 1])
+
+
+def _same_gradients(fast, plain, *arrays):
+    """Two functions of arrays agree in their values and in the gradients of each array."""
+    leaves = [[A.param(x) for x in arrays] for _ in range(2)]
+    values = [f(*xs) for f, xs in zip((fast, plain), leaves)]
+    assert np.allclose(values[0].v, values[1].v)
+    up = np.random.default_rng(8).normal(size=values[0].shape)
+    for value in values:
+        A.backward(A.tsum(value * up))
+    for one, other in zip(*leaves):
+        assert np.allclose(one.g, other.g)
+
+
+def test_attended_pairs_equal_their_plain_formula():
+    rng = np.random.default_rng(9)
+
+    def plain(x, w, b, h):
+        pairs = A.pair_products(x)
+        return A.tsum(A.softmax(A.relu(pairs @ w + b) @ h, axis=1) * pairs, axis=1)
+
+    arrays = [rng.normal(size=shape) for shape in ((3, 5, 2), (2, 4), (4,), (4, 1))]
+    _same_gradients(lambda *a: A.attended_pairs(*a)[0], plain, *arrays)
