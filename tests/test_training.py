@@ -222,3 +222,14 @@ def test_attended_pairs_equal_their_plain_formula():
 
     arrays = [rng.normal(size=shape) for shape in ((3, 5, 2), (2, 4), (4,), (4, 1))]
     _same_gradients(lambda *a: A.attended_pairs(*a)[0], plain, *arrays)
+
+
+def test_pair_forms_equal_their_plain_formula():
+    rng = np.random.default_rng(10)
+    i, j = np.triu_indices(4, 1)
+
+    def plain(x, w):
+        left = A.reshape(x[:, i, :], (3, 6, 1, 2))
+        return A.tsum(A.reshape(A.matmul(left, w), (3, 6, 2)) * x[:, j, :], axis=-1)
+
+    _same_gradients(A.pair_forms, plain, rng.normal(size=(3, 4, 2)), rng.normal(size=(6, 2, 2)))
