@@ -233,3 +233,20 @@ def test_pair_forms_equal_their_plain_formula():
         return A.tsum(A.reshape(A.matmul(left, w), (3, 6, 2)) * x[:, j, :], axis=-1)
 
     _same_gradients(A.pair_forms, plain, rng.normal(size=(3, 4, 2)), rng.normal(size=(6, 2, 2)))
+
+
+def test_banded_matrix_convolves_along_fields():
+    from clickrank.models.families import _conv_fields
+
+    rng = np.random.default_rng(11)
+
+    def plain(x, w):
+        ctx = Ctx({}, 1, True, 2)
+        ctx.leaves = {"c.w": A.reshape(w, (6, 4)), "c.b": A.wrap(np.zeros(4))}
+        return _conv_fields(ctx, "c", x, 3, 4, None)
+
+    def fast(x, w):
+        y = A.reshape(A.transpose(x, (0, 2, 3, 1)), (2, 3, 10)) @ A.banded(w, 5)
+        return A.transpose(A.reshape(y, (2, 3, 4, 5)), (0, 3, 1, 2))
+
+    _same_gradients(fast, plain, rng.normal(size=(2, 5, 3, 2)), rng.normal(size=(3, 2, 4)))
