@@ -250,3 +250,20 @@ def test_banded_matrix_convolves_along_fields():
         return A.transpose(A.reshape(y, (2, 3, 4, 5)), (0, 3, 1, 2))
 
     _same_gradients(fast, plain, rng.normal(size=(2, 5, 3, 2)), rng.normal(size=(3, 2, 4)))
+
+
+def test_cross_layer_adds_up_gated_experts():
+    from clickrank.models.families import FAMILIES
+
+    rng = np.random.default_rng(12)
+    spec = ModelSpec("dcnmix", [], hp={"fields": ["c"], "hidden": (2,), "cross_num": 1, "low_rank": 2, "num_experts": 3})
+    ctx = Ctx({}, 1, True, 4)
+    x = rng.normal(size=(4, 3))
+    ctx.views |= {"e:c": A.param(x), "l:c": A.param(np.zeros((4, 1)))}
+    out = FAMILIES["dcnmix"](spec, ctx)
+    p = ctx.params
+    gates = np.exp(np.concatenate([x @ p[f"mix.gate.{e}"] for e in range(3)], axis=1))
+    experts = [x * (np.tanh(np.tanh(x @ p[f"mix.0.V{e}"]) @ p[f"mix.0.C{e}"]) @ p[f"mix.0.U{e}"] + p["mix.0.b"]) for e in range(3)]
+    crossed = x + sum(gates[:, [e]] / gates.sum(axis=1, keepdims=True) * experts[e] for e in range(3))
+    deep = np.maximum(x @ p["dnn.0.w"] + p["dnn.0.b"], 0)
+    assert np.allclose(out.v, np.concatenate([crossed, deep], axis=1) @ p["final.w"])
