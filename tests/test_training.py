@@ -267,3 +267,19 @@ def test_cross_layer_adds_up_gated_experts():
     crossed = x + sum(gates[:, [e]] / gates.sum(axis=1, keepdims=True) * experts[e] for e in range(3))
     deep = np.maximum(x @ p["dnn.0.w"] + p["dnn.0.b"], 0)
     assert np.allclose(out.v, np.concatenate([crossed, deep], axis=1) @ p["final.w"])
+
+
+@pytest.mark.parametrize("size", [1.0, 30.0])
+def test_heads_attend_as_by_their_plain_formula(size):
+    rng = np.random.default_rng(13)
+    mask = np.array([[True, True, False, True], [False] * 4, [True] * 4])
+
+    def plain(y):
+        heads = []
+        for h in range(2):
+            q, k, v = (y[:, :, 6 * kind + 3 * h : 6 * kind + 3 * h + 3] for kind in range(3))
+            scores = A.matmul(q, A.transpose(k, (0, 2, 1))) * 0.5
+            heads.append(A.matmul(A.softmax(scores, mask=np.broadcast_to(mask[:, None], scores.shape)), v))
+        return A.concat(heads)
+
+    _same_gradients(lambda y: A.self_attention(y, 2, 0.5, mask[:, None, None]), plain, size * rng.normal(size=(3, 4, 18)))
