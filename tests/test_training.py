@@ -283,3 +283,27 @@ def test_heads_attend_as_by_their_plain_formula(size):
         return A.concat(heads)
 
     _same_gradients(lambda y: A.self_attention(y, 2, 0.5, mask[:, None, None]), plain, size * rng.normal(size=(3, 4, 18)))
+
+
+@pytest.mark.parametrize("mode", ["GRU", "AUGRU", "AGRU"])
+def test_recurrent_states_have_exact_gradients(mode):
+    rng = np.random.default_rng(14)
+    mask = np.array([[True, True, False], [False] * 3, [True] * 3])
+
+    def plain(x, gw, gb, cw, cb, att):
+        h, outs = A.wrap(np.zeros((3, 2))), []
+        for s in range(3):
+            ru = A.sigmoid(A.concat([x[:, s], h]) @ gw + gb)
+            r, u, a = ru[:, :2], ru[:, 2:], att[:, s : s + 1]
+            c = A.tanh(A.concat([x[:, s], r * h]) @ cw + cb)
+            u = {"GRU": u + 0.0 * a, "AUGRU": (1.0 - a) * u, "AGRU": 1.0 - a + 0.0 * u}[mode]
+            new = u * h + (1.0 - u) * c
+            valid = np.broadcast_to(mask[:, s : s + 1], new.shape)
+            h = A.where(valid, new, h)
+            outs.append(A.where(valid, new, 0.0))
+        return A.stack([*outs, h], axis=1)
+
+    def fast(x, gw, gb, cw, cb, att):
+        return A.gru(x, gw, gb, cw, cb, mask, None if mode == "GRU" else att, mode) + 0.0 * A.tsum(att)
+
+    _same_gradients(fast, plain, *[rng.normal(size=shape) for shape in ((3, 3, 4), (6, 4), (4,), (6, 2), (2,), (3, 3))])
