@@ -307,3 +307,13 @@ def test_recurrent_states_have_exact_gradients(mode):
         return A.gru(x, gw, gb, cw, cb, mask, None if mode == "GRU" else att, mode) + 0.0 * A.tsum(att)
 
     _same_gradients(fast, plain, *[rng.normal(size=shape) for shape in ((3, 3, 4), (6, 4), (4,), (6, 2), (2,), (3, 3))])
+
+
+def test_dice_equals_its_plain_formula():
+    rng = np.random.default_rng(15)
+
+    def plain(x, alpha):
+        p = A.sigmoid(A.normalize(x, 1e-9)[0])
+        return p * x + alpha * (1.0 - p) * x
+
+    _same_gradients(lambda x, alpha: A.dice(x, alpha, 1e-9)[0], plain, rng.normal(size=(4, 3, 2)), rng.normal(size=2))
