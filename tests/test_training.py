@@ -317,3 +317,20 @@ def test_dice_equals_its_plain_formula():
         return p * x + alpha * (1.0 - p) * x
 
     _same_gradients(lambda x, alpha: A.dice(x, alpha, 1e-9)[0], plain, rng.normal(size=(4, 3, 2)), rng.normal(size=2))
+
+
+def test_sessions_go_through_their_layer_together(monkeypatch):
+    from clickrank.models import families
+
+    calls, layer = [], families._transformer
+    monkeypatch.setattr(families, "_transformer", lambda ctx, name, x, *a, **b: calls.append(x.shape) or layer(ctx, name, x, *a, **b))
+    rng = np.random.default_rng(16)
+    spec = ModelSpec("dsin", [], hp={"fields": ["c"], "history_features": ["c"], "hidden": (2,), "heads": 2, "sess_max_count": 3})
+    ctx = Ctx({}, 1, False, 2)
+    ctx.views |= {"e:c": A.param(rng.normal(size=(2, 4))), "l:c": A.param(np.zeros((2, 1)))}
+    for s in range(3):
+        ctx.views[f"s{s}:c"] = A.param(rng.normal(size=(2, 5, 4)))
+        ctx.masks[f"s{s}:c"] = np.array([[s < 2] * 5, [s < 1] * 5])
+    families.FAMILIES["dsin"](spec, ctx)
+    assert calls == [(6, 5, 4)]
+    assert (ctx.outputs["session_attention"] > 0).tolist() == [[True, True, False], [True, False, False]]
