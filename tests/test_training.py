@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -334,3 +336,19 @@ def test_sessions_go_through_their_layer_together(monkeypatch):
     families.FAMILIES["dsin"](spec, ctx)
     assert calls == [(6, 5, 4)]
     assert (ctx.outputs["session_attention"] > 0).tolist() == [[True, True, False], [True, False, False]]
+
+
+def test_shards_keep_small_ids_in_little_memory_and_sorted_by_owner():
+    spec = ModelSpec("deepfm", [View("a", "a", "a", 2), View("h", "h", "a", 2, "seq", 3, "n"), View("z", "z", "z", 2, "seq", 2)])
+    layout, rng = trainer._Layout(spec), np.random.default_rng(4)
+    cols = {"a": rng.integers(0, 50, 40), "h": rng.integers(0, 2**40, (40, 3)), "z": rng.integers(0, 9, (40, 2)), "n": np.full(40, 3)}
+    kept = {c: trainer._narrow(a) for c, a in cols.items()}
+    assert {c: a.dtype.itemsize for c, a in kept.items()} == {"a": 4, "h": 8, "z": 4, "n": 4}
+    ((_, ex),) = trainer._index_shard(layout, 3)([(0, pickle.dumps({**kept, "__order": np.arange(40)}))])
+    assert list(ex["masks"]) == ["z"]
+    for part in range(3):
+        rows = slice(ex["ends"][part], ex["ends"][part + 1])
+        assert (trainer._owner(ex["space"][rows], ex["ids"][rows], 3) == part).all()
+    found = {column: ex["ids"][rows] for (_, column), rows in ex["lists"].items()}
+    assert np.array_equal(found["h"], cols["h"]) and np.array_equal(found["z"], cols["z"])
+    assert np.array_equal(ex["ids"][ex["single"][:, 0]], cols["a"])
