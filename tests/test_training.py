@@ -338,6 +338,20 @@ def test_sessions_go_through_their_layer_together(monkeypatch):
     assert (ctx.outputs["session_attention"] > 0).tolist() == [[True, True, False], [True, False, False]]
 
 
+def test_attention_by_few_rows_equals_that_of_all(monkeypatch):
+    rng = np.random.default_rng(21)
+    mask = rng.random((7, 1, 1, 5)) < 0.7
+
+    def by(values):
+        def attend(y):
+            monkeypatch.setattr(A, "ATTENTION_VALUES", values)
+            return A.self_attention(y, 2, 0.5, mask)
+
+        return attend
+
+    _same_gradients(by(100), by(10_000), rng.normal(size=(7, 5, 18)))
+
+
 def test_shards_keep_small_ids_in_little_memory_and_sorted_by_owner():
     spec = ModelSpec("deepfm", [View("a", "a", "a", 2), View("h", "h", "a", 2, "seq", 3, "n"), View("z", "z", "z", 2, "seq", 2)])
     layout, rng = trainer._Layout(spec), np.random.default_rng(4)
