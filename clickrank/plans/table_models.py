@@ -26,7 +26,8 @@ def _views(fields, dim, linear=True):
 
 def _encode_by_sorted_string(df: DataFrame, cols) -> DataFrame:
     filled = df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(encode.MISSING_CATEGORY)) for c in cols})
-    dictionary = encode.label_encode(filled, cols)
+    # stored, as each field's join reads it
+    dictionary = store(encode.label_encode(filled, cols), "dictionary")
     return encode.apply_dictionary(filled, dictionary, cols)
 
 

@@ -1,4 +1,4 @@
-from clickrank.models.families import _pool_sizes
+from clickrank.models.families import _members, _pool_sizes
 from clickrank.plans import table_models
 from clickrank.plans.display_features import TRANSFORM_TEXT, transform_dense
 from clickrank.sources.delimited import read_examples
@@ -30,3 +30,14 @@ def test_rating_split_ignores_ratings_and_keeps_ids(spark, tmp_path):
 
 def test_pool_sizes_shrink_to_three():
     assert _pool_sizes(26, 2) == [13, 3] and _pool_sizes(2, 2) == [1, 1] and _pool_sizes(30, 3) == [26, 10, 3]
+
+
+def test_dictionaries_are_fitted_once_for_all_fields(spark):
+    rows = spark.createDataFrame([("b", 2), ("a", 10), (None, 1)], "x string, y int")
+    encoded = table_models._encode_by_sorted_string(rows, ["x", "y"])
+    assert [(r["x"], r["y"]) for r in encoded.collect()] == [(2, 2), (1, 1), (0, 0)]
+    assert "_range" not in encoded._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_members_of_a_group_of_fields():
+    assert _members(["a", "b", "c", "d"], ["b", "c"]) == slice(1, 3) and _members(["a", "b", "c"], ["c", "a"]).tolist() == [2, 0]
